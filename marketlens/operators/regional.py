@@ -143,3 +143,31 @@ def order_value_by_region(t: Tables, regions: Mapping[str, str] = STATE_REGIONS)
         E.avg_cents(F.col("revenue_cents"), F.col("total_orders")).alias("avg_order_value"),
         _money(F.col("revenue_cents")).alias("total_revenue"),
     ).orderBy("region", F.col("total_revenue").desc(), F.col("state").asc_nulls_last())
+
+
+def approx_unique_customers_by_state(t: Tables, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct persons per customer state (HyperLogLog++, relative sd ``rsd``).
+
+    The sketch is merged from per-task partial aggregates, so a state holding a third
+    of all orders costs no more memory than a small one.
+    """
+    orders = t.orders().where(E.is_valid_status()).select("customer_id")
+    customers = t.customers.select("customer_id", "customer_unique_id", "customer_state")
+    rows = orders.join(customers, "customer_id")
+    return (
+        rows.groupBy(F.col("customer_state").alias("state"))
+        .agg(F.approx_count_distinct("customer_unique_id", rsd).cast("long").alias("approx_unique_customers"))
+        .orderBy(F.col("approx_unique_customers").desc(), F.col("state").asc_nulls_last())
+    )
+
+
+def approx_median_order_value_by_state(t: Tables, accuracy: int = 10_000) -> DataFrame:
+    """Median paid order value per state from a mergeable quantile sketch (rank error ~1/accuracy)."""
+    d = demand_rows(t)
+    agg = d.groupBy(F.col("customer_state").alias("state")).agg(
+        F.count(F.lit(1)).cast("long").alias("orders"),
+        F.percentile_approx("paid", 0.5, accuracy).alias("_median"),
+    )
+    return agg.select("state", "orders", F.col("_median").cast("double").alias("approx_median_order_value")).orderBy(
+        F.col("orders").desc(), F.col("state").asc_nulls_last()
+    )

@@ -9,7 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import categories, delivery, fulfillment, marts, quality, regional, sellers
+from marketlens.operators import (
+    anomaly,
+    categories,
+    dashboards,
+    delivery,
+    forecast,
+    fulfillment,
+    marts,
+    quality,
+    regional,
+    sellers,
+    timeseries,
+)
 from marketlens.sources.tables import read_tables
 
 
@@ -226,3 +238,84 @@ def seller_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return sellers.seller_distribution(sellers.seller_scorecard_mart(_t(spark, data_dir)))
+
+
+def approx_unique_customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regional.approx_unique_customers_by_state(_t(spark, data_dir))
+
+
+def approx_median_order_value_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regional.approx_median_order_value_by_state(_t(spark, data_dir))
+
+
+# ------------------------------------------------------------------ dashboards
+def kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.kpi_trend(marts.exec_kpis(_t(spark, data_dir)))
+
+
+def kpi_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.kpi_tiles(marts.exec_kpis(_t(spark, data_dir)))
+
+
+def state_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.state_comparison(marts.regional_demand(_t(spark, data_dir)))
+
+
+def region_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.region_order_value(marts.regional_demand(_t(spark, data_dir)))
+
+
+# ------------------------------------------------------------------ series and models
+def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.category_daily_orders(_t(spark, data_dir))
+
+
+def top_demand_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.top_series(_daily(spark, data_dir), ["category"], 5)
+
+
+def dense_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.dense_daily_series(_daily(spark, data_dir), n=5).orderBy("category", "order_date")
+
+
+def holiday_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    dense = timeseries.dense_daily_series(_daily(spark, data_dir), n=5)
+    return timeseries.holiday_indicators(dense, timeseries.holidays_frame(spark))
+
+
+def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.daily_totals(_daily(spark, data_dir))
+
+
+def anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = anomaly.anomaly_features(timeseries.daily_totals(_daily(spark, data_dir)))
+    return feats.drop("_rolling_7d_avg_r", "_rolling_30d_avg_r").orderBy("order_date")
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    dense = timeseries.dense_daily_series(_daily(spark, data_dir), n=5)
+    return forecast.demand_forecast(dense)
+
+
+def forecast_all_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    dense = timeseries.dense_daily_series(_daily(spark, data_dir), n=None)
+    return forecast.demand_forecast(dense)
+
+
+def daily_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly.anomaly_flags(timeseries.daily_totals(_daily(spark, data_dir)))
+
+
+def anomaly_flags_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly.anomaly_flags_by_series(_daily(spark, data_dir), ["category"], min_days=30)
+
+
+def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly.anomaly_summary(daily_anomaly_flags(spark, data_dir))
+
+
+def forecast_with_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    daily = _daily(spark, data_dir)
+    fc = forecast.demand_forecast(timeseries.dense_daily_series(daily, n=5))
+    flags = anomaly.anomaly_flags(timeseries.daily_totals(daily))
+    return dashboards.forecast_with_anomalies(fc, flags)
