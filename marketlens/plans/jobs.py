@@ -7,6 +7,8 @@ can be composed directly.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import (
@@ -22,7 +24,11 @@ from marketlens.operators import (
     sellers,
     timeseries,
 )
+from marketlens.plans import pipeline
+from marketlens.sources import fs
+from marketlens.sources.store import TableStore
 from marketlens.sources.tables import read_tables
+from marketlens.streaming import daily_counts, order_ingest
 
 
 def _t(spark: SparkSession, data_dir: str):
@@ -319,3 +325,27 @@ def forecast_with_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     fc = forecast.demand_forecast(timeseries.dense_daily_series(daily, n=5))
     flags = anomaly.anomaly_flags(timeseries.daily_totals(daily))
     return dashboards.forecast_with_anomalies(fc, flags)
+
+
+# ------------------------------------------------------------------ publishing, exports, streams
+def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = TableStore(spark, os.path.join(fs.run_dir(spark, "publish_marts"), "store"))
+    return pipeline.publish_marts(_t(spark, data_dir), store)
+
+
+def export_dashboard_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.build_and_export(_t(spark, data_dir), fs.run_dir(spark, "export_dashboard_files"))
+
+
+def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = fs.run_dir(spark, "stream_order_ingest")
+    source = os.path.join(data_dir, "purchase_orders.parquet")
+    order_ingest.ingest_orders(spark, source, os.path.join(run, "orders"), os.path.join(run, "checkpoint"))
+    return order_ingest.current_orders(spark, os.path.join(run, "orders"))
+
+
+def stream_daily_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = fs.run_dir(spark, "stream_daily_order_counts")
+    source = os.path.join(data_dir, "purchase_orders.parquet")
+    daily_counts.stream_daily_counts(spark, source, os.path.join(run, "counts"), os.path.join(run, "checkpoint"))
+    return daily_counts.current_counts(spark, os.path.join(run, "counts"))
