@@ -18,6 +18,9 @@ from marketlens.sources.schemas import SCHEMAS, SOURCE_HEADERS, TABLE_NAMES, sou
 
 MULTILINE_TABLES = frozenset({"order_reviews"})
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+# An unquoted empty field is NULL and a quoted one ("") an empty string; no text holds
+# this marker, so no other value reads as NULL.
+NULL_MARKER = "\u0000"
 DATE_FORMAT = "yyyy-MM-dd"
 
 
@@ -40,6 +43,7 @@ def read_source_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         .option("enforceSchema", False)
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", NULL_MARKER)
         .option("mode", "FAILFAST")
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("dateFormat", DATE_FORMAT)
