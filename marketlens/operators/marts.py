@@ -1,5 +1,8 @@
 """Dashboard marts: executive KPIs, regional demand and the category daily series.
 
+Marts feed other jobs, so they are returned unsorted; presentation order is applied
+by the jobs that print or export them.
+
 The marts reproduce a row-level join to reviews (an order with two reviews
 counts twice in revenue and averages) without materialising it: reviews are
 rolled up per order and each order carries its row multiplicity ``rows``.
@@ -81,7 +84,7 @@ def exec_kpis(t: Tables, one_review_per_order: bool = False) -> DataFrame:
         E.avg_cents(F.col("revenue_cents"), F.col("row_n")).alias("avg_order_value"),
         F.when(F.col("score_count") > 0, avg_review).alias("avg_review_score"),
         F.col("unique_customers").cast("long"),
-    ).orderBy("order_month")
+    )
 
 
 def regional_demand(t: Tables, regions: Mapping[str, str] = STATE_REGIONS) -> DataFrame:
@@ -111,7 +114,7 @@ def regional_demand(t: Tables, regions: Mapping[str, str] = STATE_REGIONS) -> Da
         E.pct(F.col("late_orders"), F.col("delivered_orders")).alias("late_delivery_rate_pct"),
         E.avg_days(F.col("lead_sum"), F.col("lead_n")).alias("avg_lead_time_days"),
         E.round_ratio(F.col("score_total"), F.col("score_count"), 2).alias("avg_review_score"),
-    ).orderBy(F.col("total_revenue").desc(), F.col("state").asc_nulls_last())
+    )
 
 
 def with_state_names(regional: DataFrame, names: Mapping[str, str] = STATE_NAMES) -> DataFrame:
@@ -143,4 +146,4 @@ def category_daily_orders(t: Tables) -> DataFrame:
         "category",
         F.col("daily_orders").cast("long"),
         E.round_money(F.col("revenue")).alias("daily_revenue"),
-    ).orderBy("order_date", "category")
+    )

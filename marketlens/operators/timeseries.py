@@ -93,9 +93,7 @@ def daily_totals(daily: DataFrame) -> DataFrame:
         F.sum(F.col("daily_revenue").cast(T.DecimalType(20, 2))).alias("daily_revenue"),
     )
     filled = fill_daily_gaps(totals, [], ["daily_orders", "daily_revenue"])
-    return filled.select(
-        DATE, F.col("daily_orders").cast("long"), F.col("daily_revenue").cast("double")
-    ).orderBy(DATE)
+    return filled.select(DATE, F.col("daily_orders").cast("long"), F.col("daily_revenue").cast("double"))
 
 
 def holidays_frame(

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.operators import (
     anomaly,
@@ -190,23 +191,27 @@ def top_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ marts
 def exec_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.exec_kpis(_t(spark, data_dir))
+    return marts.exec_kpis(_t(spark, data_dir)).orderBy("order_month")
 
 
 def exec_kpis_one_review_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.exec_kpis(_t(spark, data_dir), one_review_per_order=True)
+    return marts.exec_kpis(_t(spark, data_dir), one_review_per_order=True).orderBy("order_month")
+
+
+def _by_revenue(df: DataFrame) -> DataFrame:
+    return df.orderBy(F.col("total_revenue").desc(), F.col("state").asc_nulls_last())
 
 
 def regional_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.regional_demand(_t(spark, data_dir))
+    return _by_revenue(marts.regional_demand(_t(spark, data_dir)))
 
 
 def regional_demand_named(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.regional_demand_named(_t(spark, data_dir))
+    return _by_revenue(marts.regional_demand_named(_t(spark, data_dir)))
 
 
 def category_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.category_daily_orders(_t(spark, data_dir))
+    return marts.category_daily_orders(_t(spark, data_dir)).orderBy("order_date", "category")
 
 
 # ------------------------------------------------------------------ sellers
@@ -215,7 +220,7 @@ def seller_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sellers.seller_scorecard(_t(spark, data_dir))
+    return sellers.seller_scorecard(_t(spark, data_dir)).orderBy("performance_rank", "seller_id")
 
 
 def top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +236,7 @@ def seller_state_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_scorecard_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sellers.seller_scorecard_mart(_t(spark, data_dir))
+    return sellers.seller_scorecard_mart(_t(spark, data_dir)).orderBy("performance_rank", "seller_id")
 
 
 def seller_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,7 +295,7 @@ def holiday_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeseries.daily_totals(_daily(spark, data_dir))
+    return timeseries.daily_totals(_daily(spark, data_dir)).orderBy("order_date")
 
 
 def anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:

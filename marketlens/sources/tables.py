@@ -39,8 +39,12 @@ class Tables:
     # row per order_id is the distinct set; hashing on order_id alone leaves the result
     # partitioned the way every later order_id join and (x, order_id) aggregate wants.
     def orders(self) -> DataFrame:
-        """Distinct purchase orders (one row per order_id)."""
-        return self.purchase_orders.where(F.col("order_id").isNotNull()).dropDuplicates(["order_id"])
+        """Distinct purchase orders (one row per order_id), hash-partitioned by order_id.
+
+        Hashing on order_id first makes the row-level distinct a local hash aggregate
+        and leaves the partitioning every order_id join downstream reuses.
+        """
+        return self.purchase_orders.where(F.col("order_id").isNotNull()).repartition("order_id").distinct()
 
     def order_items_distinct(self, keep_null_orders: bool = False) -> DataFrame:
         """Distinct item rows, hash-partitioned by order_id.
