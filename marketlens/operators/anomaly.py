@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from marketlens.functions import expressions as E
 from marketlens.functions.lookups import KNOWN_EVENTS, to_date
-from marketlens.operators.timeseries import DATE
+from marketlens.operators.timeseries import DATE, by_series
 
 # The per-series kernels below run in Python workers; ship this module's code with
 # them so workers need not have the package installed.
@@ -278,10 +278,9 @@ def isolation_forest(
     )
     kernel = _forest_kernel(cols, keys, trees, contamination, seed)
     if keys:
-        # An explicit partition count keeps the model stage parallel: adaptive execution
-        # would otherwise merge the (byte-small) series into a few Python tasks.
-        parts = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return features.repartition(parts, *keys).groupBy(*keys).applyInPandas(kernel, schema)
+        # Keyed input arrives partitioned by series (see timeseries.by_series); grouping
+        # on the same keys reuses that partitioning.
+        return by_series(features, keys).groupBy(*keys).applyInPandas(kernel, schema)
     return (
         features.withColumn("_series", F.lit(0))
         .groupBy("_series")
@@ -342,7 +341,7 @@ def anomaly_flags(
     would sample, and so re-run, the Python model stage.
     """
     keys = list(keys)
-    features = anomaly_features(daily, keys)
+    features = anomaly_features(by_series(daily, keys), keys)
     scored = isolation_forest(features, keys=keys, trees=trees, contamination=contamination, seed=seed)
     labelled = label_anomalies(scored, events)
     return labelled.select(

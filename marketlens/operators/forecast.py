@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.lookups import FORECAST_HOLIDAYS, HOLIDAY_LOWER_WINDOW, HOLIDAY_UPPER_WINDOW, to_date
-from marketlens.operators.timeseries import DATE
+from marketlens.operators.timeseries import DATE, by_series
 
 # The per-series kernels below run in Python workers; ship this module's code with
 # them so workers need not have the package installed.
@@ -313,15 +313,7 @@ def forecast_series(
     ``holidays`` is a dated list of (name, day); each affects its day and the next.
     """
     kernel = _series_kernel(holiday_map(holidays), settings, key)
-    # An explicit partition count keeps the fits parallel: adaptive execution would
-    # otherwise merge the (byte-small) series into a few Python tasks.
-    parts = int(dense.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        dense.select(key, DATE, "daily_orders")
-        .repartition(parts, key)
-        .groupBy(key)
-        .applyInPandas(kernel, FORECAST_SCHEMA)
-    )
+    return by_series(dense.select(key, DATE, "daily_orders"), [key]).groupBy(key).applyInPandas(kernel, FORECAST_SCHEMA)
 
 
 def demand_forecast(

@@ -34,6 +34,20 @@ def top_series(daily: DataFrame, keys: Sequence[str] = ("category",), n: int | N
     return ordered.limit(n) if n is not None else ordered
 
 
+def by_series(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition rows by series key into a fixed number of partitions.
+
+    Per-series work (windows, then a Python model per series) is CPU-heavy on small
+    bytes; a fixed count keeps adaptive execution from merging the series into a few
+    tasks, and every later per-series step reuses this one shuffle.
+    """
+    keys = list(keys)
+    if not keys:
+        return df
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, *keys)
+
+
 def fill_daily_gaps(
     daily: DataFrame,
     keys: Sequence[str] = ("category",),
@@ -47,14 +61,14 @@ def fill_daily_gaps(
     ``min_days``, series spanning fewer days are dropped in the same pass.
     """
     keys = list(keys)
-    by_series = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    x = daily.select(
+    by_series_window = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    x = by_series(daily, keys).select(
         *keys,
         DATE,
         *fill,
-        F.lead(DATE).over(by_series.orderBy(DATE)).alias("_next"),
-        F.min(DATE).over(by_series).alias("_first"),
-        F.max(DATE).over(by_series).alias("_last"),
+        F.lead(DATE).over(by_series_window.orderBy(DATE)).alias("_next"),
+        F.min(DATE).over(by_series_window).alias("_first"),
+        F.max(DATE).over(by_series_window).alias("_last"),
     )
     if min_days is not None:
         x = x.where(F.datediff("_last", "_first") + 1 >= min_days)
