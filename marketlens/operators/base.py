@@ -46,6 +46,15 @@ def with_review_rows(df: DataFrame, reviews: DataFrame) -> DataFrame:
     ).fillna(0, subset=["n_reviews", "score_sum", "score_n"])
 
 
+# Order columns the shared facts below are derived from.
+FACT_COLUMNS = (
+    "order_status",
+    "order_purchase_timestamp",
+    "order_delivered_customer_date",
+    "order_estimated_delivery_date",
+)
+
+
 def order_facts(orders: DataFrame) -> DataFrame:
     """Per-order derived flags and durations used throughout the reports."""
     return orders.select(
@@ -60,7 +69,7 @@ def order_facts(orders: DataFrame) -> DataFrame:
 
 def demand_rows(t: Tables) -> DataFrame:
     """Valid distinct orders joined to their customer and paid total (inner on both)."""
-    orders = t.orders().where(E.is_valid_status())
+    orders = t.orders(*FACT_COLUMNS, "customer_id").where(E.is_valid_status())
     with_paid = orders.join(paid(t), "order_id")
     customers = t.customers.select(
         "customer_id", "customer_unique_id", "customer_city", "customer_state"
@@ -71,7 +80,7 @@ def demand_rows(t: Tables) -> DataFrame:
 def completed_orders(t: Tables) -> DataFrame:
     """Distinct delivered orders that have a delivery timestamp."""
     return order_facts(
-        t.orders().where(E.is_delivered() & F.col("order_delivered_customer_date").isNotNull())
+        t.orders(*FACT_COLUMNS, "customer_id").where(E.is_delivered() & F.col("order_delivered_customer_date").isNotNull())
     )
 
 

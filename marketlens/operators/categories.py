@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import expressions as E
-from marketlens.operators.base import categorized_products, order_facts, review_rollup, with_review_rows
+from marketlens.operators.base import FACT_COLUMNS, categorized_products, order_facts, review_rollup, with_review_rows
 from marketlens.sources.tables import Tables
 
 # Price bands: (label, exclusive upper edge); the last band takes the rest, NULL included.
@@ -40,7 +40,7 @@ def top_categories(t: Tables, n: int = 20) -> DataFrame:
 
     The revenue share is of all categories, taken before the limit.
     """
-    orders = t.orders().where(E.is_valid_status()).select("order_id")
+    orders = t.orders("order_status").where(E.is_valid_status()).select("order_id")
     rows = _item_rows(t, orders)
     price, freight = F.col("price"), F.col("freight_value")
     agg = rows.groupBy("category").agg(
@@ -75,7 +75,7 @@ def top_categories(t: Tables, n: int = 20) -> DataFrame:
 
 def category_fulfillment(t: Tables, min_orders: int = 100, n: int = 25) -> DataFrame:
     """The ``n`` categories (with ``min_orders`` orders) with the lowest on-time rate."""
-    orders = order_facts(t.orders().where(F.col("order_status").isin(*FULFILLMENT_STATUSES))).select(
+    orders = order_facts(t.orders(*FACT_COLUMNS).where(F.col("order_status").isin(*FULFILLMENT_STATUSES))).select(
         "order_id", "delivered", "on_time", "lead_micros"
     )
     rows = _item_rows(t, orders)
@@ -111,7 +111,7 @@ def category_fulfillment(t: Tables, min_orders: int = 100, n: int = 25) -> DataF
 
 def review_distribution(t: Tables, min_reviews: int = 50) -> DataFrame:
     """Star distribution and mean score per category over item x review pairs of valid orders."""
-    orders = t.orders().where(E.is_valid_status()).select("order_id")
+    orders = t.orders("order_status").where(E.is_valid_status()).select("order_id")
     rows = _item_rows(t, orders).groupBy("category", "order_id").agg(F.count(F.lit(1)).alias("items"))
     pairs = rows.join(review_rollup(t), "order_id")
     items = F.col("items")
@@ -173,7 +173,7 @@ def top_category_trend(t: Tables, n: int = 5) -> DataFrame:
         .limit(n)
         .select("category")
     )
-    orders = order_facts(t.orders().where(E.is_valid_status())).select("order_id", "order_month")
+    orders = order_facts(t.orders(*FACT_COLUMNS).where(E.is_valid_status())).select("order_id", "order_month")
     rows = _item_rows(t, orders).join(F.broadcast(top), "category", "left_semi")
     per_order = rows.groupBy("category", "order_month", "order_id").agg(F.sum("price").alias("price_sum"))
     agg = per_order.groupBy("category", "order_month").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import expressions as E
-from marketlens.operators.base import order_facts
+from marketlens.operators.base import FACT_COLUMNS, order_facts
 from marketlens.sources.tables import Tables
 
 # Lead-time buckets: (label, inclusive upper edge in days); the last bucket takes the rest.
@@ -32,7 +32,7 @@ def _lead_stats(prefix: str = "") -> list:
 
 def fulfillment_kpis(t: Tables) -> DataFrame:
     """One row of headline figures over delivered orders."""
-    o = order_facts(t.orders().where(E.is_delivered()))
+    o = order_facts(t.orders(*FACT_COLUMNS, "order_approved_at").where(E.is_delivered()))
     approval = E.micros_between("order_purchase_timestamp", "order_approved_at")
     promised_midnight = F.col("order_estimated_delivery_date").cast("timestamp_ntz")
     early = E.micros_between("order_delivered_customer_date", promised_midnight)
@@ -65,7 +65,7 @@ def monthly_fulfillment(t: Tables) -> DataFrame:
     delivered orders only, so the rate can exceed 100. The change is against the
     previous month that has orders (a NULL month sorts last).
     """
-    o = order_facts(t.orders())
+    o = order_facts(t.orders(*FACT_COLUMNS))
     monthly = o.groupBy("order_month").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.count_if(F.col("delivered")).alias("delivered_orders"),
@@ -86,7 +86,7 @@ def monthly_fulfillment(t: Tables) -> DataFrame:
 
 def status_funnel(t: Tables, funnel: Sequence[str] = E.FUNNEL_ORDER) -> DataFrame:
     """Orders per status in funnel order with share and mean days to reach the status."""
-    o = t.orders()
+    o = t.orders("order_status", "order_purchase_timestamp", "order_approved_at", "order_delivered_customer_date")
     to_approval = E.micros_between("order_purchase_timestamp", "order_approved_at")
     to_delivery = E.micros_between("order_approved_at", "order_delivered_customer_date")
     status = F.col("order_status")
@@ -124,7 +124,7 @@ def lead_time_bucket(lead_micros_col, buckets=LEAD_TIME_BUCKETS):
 
 def lead_time_distribution(t: Tables, buckets=LEAD_TIME_BUCKETS) -> DataFrame:
     """Completed orders per lead-time bucket with their share."""
-    o = order_facts(t.orders().where(E.is_delivered() & F.col("order_delivered_customer_date").isNotNull()))
+    o = order_facts(t.orders(*FACT_COLUMNS).where(E.is_delivered() & F.col("order_delivered_customer_date").isNotNull()))
     label, pos = lead_time_bucket(F.col("lead_micros"), buckets)
     counted = o.groupBy(label.alias("lead_time_bucket"), pos.alias("_pos")).agg(
         F.count(F.lit(1)).alias("order_count")
@@ -140,7 +140,7 @@ def lead_time_distribution(t: Tables, buckets=LEAD_TIME_BUCKETS) -> DataFrame:
 
 def weekend_vs_weekday(t: Tables) -> DataFrame:
     """Weekend against weekday purchases: volume, lead time and on-time rate."""
-    o = order_facts(t.orders())
+    o = order_facts(t.orders(*FACT_COLUMNS))
     day_type = F.when(E.is_weekend_day("order_purchase_timestamp"), "Weekend").otherwise("Weekday")
     agg = o.groupBy(day_type.alias("day_type")).agg(
         F.count(F.lit(1)).alias("order_count"),

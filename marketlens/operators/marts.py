@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from marketlens.functions import expressions as E
 from marketlens.functions.lookups import STATE_NAMES, STATE_REGIONS, map_lookup
 from marketlens.operators.base import (
+    FACT_COLUMNS,
     categorized_products,
     demand_rows,
     order_facts,
@@ -36,7 +37,7 @@ def exec_kpis(t: Tables, one_review_per_order: bool = False) -> DataFrame:
     reviews would give). With ``one_review_per_order`` each order counts once and
     contributes the mean of its review scores.
     """
-    orders = t.orders().where(F.col("order_purchase_timestamp").isNotNull())
+    orders = t.orders(*FACT_COLUMNS, "customer_id").where(F.col("order_purchase_timestamp").isNotNull())
     o = order_facts(orders.join(paid(t), "order_id"))
     o = with_review_rows(o, review_rollup(t))
     lead = F.col("lead_micros")
@@ -129,7 +130,7 @@ def regional_demand_named(t: Tables, names: Mapping[str, str] = STATE_NAMES) ->
 def category_daily_orders(t: Tables) -> DataFrame:
     """Valid orders and item revenue per purchase date and category (sparse series)."""
     orders = (
-        t.orders()
+        t.orders("order_status", "order_purchase_timestamp")
         .where(E.is_valid_status() & F.col("order_purchase_timestamp").isNotNull())
         .select("order_id", E.purchase_date().alias("order_date"))
     )

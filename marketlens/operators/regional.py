@@ -151,7 +151,7 @@ def approx_unique_customers_by_state(t: Tables, rsd: float = 0.01) -> DataFrame:
     The sketch is merged from per-task partial aggregates, so a state holding a third
     of all orders costs no more memory than a small one.
     """
-    orders = t.orders().where(E.is_valid_status()).select("customer_id")
+    orders = t.orders("order_status", "customer_id").where(E.is_valid_status()).select("customer_id")
     customers = t.customers.select("customer_id", "customer_unique_id", "customer_state")
     rows = orders.join(customers, "customer_id")
     return (

@@ -38,13 +38,18 @@ class Tables:
     # Deduplicated views. Re-sent order rows are identical copies of one order, so one
     # row per order_id is the distinct set; hashing on order_id alone leaves the result
     # partitioned the way every later order_id join and (x, order_id) aggregate wants.
-    def orders(self) -> DataFrame:
+    def orders(self, *columns: str) -> DataFrame:
         """Distinct purchase orders (one row per order_id), hash-partitioned by order_id.
 
         Hashing on order_id first makes the row-level distinct a local hash aggregate
-        and leaves the partitioning every order_id join downstream reuses.
+        and leaves the partitioning every order_id join downstream reuses. Rows with the
+        same order_id are copies, so projecting to ``columns`` (order_id is always kept)
+        before the distinct gives the same orders while the scan reads only those columns.
         """
-        return self.purchase_orders.where(F.col("order_id").isNotNull()).repartition("order_id").distinct()
+        rows = self.purchase_orders.where(F.col("order_id").isNotNull())
+        if columns:
+            rows = rows.select("order_id", *[c for c in dict.fromkeys(columns) if c != "order_id"])
+        return rows.repartition("order_id").distinct()
 
     def order_items_distinct(self, keep_null_orders: bool = False) -> DataFrame:
         """Distinct item rows, hash-partitioned by order_id.
