@@ -43,10 +43,10 @@ def top_categories(t: Tables, n: int = 20) -> DataFrame:
     orders = t.orders("order_status").where(E.is_valid_status()).select("order_id")
     rows = _item_rows(t, orders)
     price, freight = F.col("price"), F.col("freight_value")
-    agg = rows.groupBy("category").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("product_id").alias("unique_products"),
-        F.count_distinct("seller_id").alias("seller_count"),
+    # Three distinct counts would make Spark expand every item row four times before the
+    # shuffle; instead orders are counted from a (category, order) pre-aggregate and
+    # products and sellers from narrow (category, id) distincts.
+    per_order = rows.groupBy("category", "order_id").agg(
         F.sum(price).alias("product_revenue"),
         F.sum(freight).alias("freight_revenue"),
         F.sum(price + freight).alias("gross"),
@@ -55,6 +55,26 @@ def top_categories(t: Tables, n: int = 20) -> DataFrame:
         F.min(price).alias("min_price"),
         F.max(price).alias("max_price"),
     )
+    sums = per_order.groupBy("category").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum("product_revenue").alias("product_revenue"),
+        F.sum("freight_revenue").alias("freight_revenue"),
+        F.sum("gross").alias("gross"),
+        F.sum("price_cents").alias("price_cents"),
+        F.sum("price_n").alias("price_n"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+    )
+
+    def distinct_count(col: str, name: str) -> DataFrame:
+        pairs = rows.where(F.col(col).isNotNull()).select("category", col).distinct()
+        return pairs.groupBy("category").agg(F.count(F.lit(1)).alias(name))
+
+    agg = (
+        sums.join(distinct_count("product_id", "unique_products"), "category", "left")
+        .join(distinct_count("seller_id", "seller_count"), "category", "left")
+        .fillna(0, subset=["unique_products", "seller_count"])
+    )
     total = F.sum("gross").over(Window.partitionBy())
     out = agg.select(
         "category",

@@ -99,10 +99,15 @@ def impossible_carrier_timing(t: Tables) -> DataFrame:
 
 
 def _missing_reference(rows: DataFrame, key: str, target: DataFrame, target_key: str, name: str) -> DataFrame:
-    """Stored rows whose ``key`` is NULL or matches no ``target_key``."""
-    keys = target.select(F.col(target_key).alias(key)).where(F.col(key).isNotNull())
-    missing = rows.select(key).join(keys, key, "left_anti")
-    return missing.agg(F.count(F.lit(1)).cast("long").alias(name))
+    """Stored rows whose ``key`` is NULL or matches no ``target_key``.
+
+    Rows are first counted per key (partial aggregation), so a key held by a third of
+    all rows reaches the anti join as one row.
+    """
+    per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    keys = target.select(F.col(target_key).alias(key)).where(F.col(key).isNotNull()).distinct()
+    missing = per_key.join(keys, key, "left_anti")
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias(name))
 
 
 def orphaned_items(t: Tables) -> DataFrame:
@@ -254,9 +259,10 @@ def _pk_violations(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
 
 
 def _fk_violations(df: DataFrame, column: str, target: DataFrame, target_key: str) -> DataFrame:
-    keys = target.select(F.col(target_key).alias(column)).where(F.col(column).isNotNull())
-    missing = df.select(column).where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-    return missing.agg(F.count(F.lit(1)).cast("long").alias("violations"))
+    per_key = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    keys = target.select(F.col(target_key).alias(column)).where(F.col(column).isNotNull()).distinct()
+    missing = per_key.join(keys, column, "left_anti")
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations"))
 
 
 def constraint_violations(t: Tables) -> DataFrame:

@@ -35,35 +35,29 @@ class Tables:
     def items(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in TABLE_NAMES}
 
-    # Deduplicated views. Re-sent order rows are identical copies of one order, so one
-    # row per order_id is the distinct set; hashing on order_id alone leaves the result
-    # partitioned the way every later order_id join and (x, order_id) aggregate wants.
+    # Deduplicated views. Both use Spark's distinct, whose partial aggregation removes
+    # repeated rows inside each input partition before anything is shuffled: a hot group
+    # of re-sent copies (even a third of all rows under one id) collapses map-side
+    # instead of landing in one task. Joins then shuffle the de-duplicated rows by key,
+    # where adaptive execution broadcasts small sides and splits skewed partitions.
     def orders(self, *columns: str) -> DataFrame:
-        """Distinct purchase orders (one row per order_id), hash-partitioned by order_id.
+        """Distinct purchase orders (one row per order_id).
 
-        Hashing on order_id first makes the row-level distinct a local hash aggregate
-        and leaves the partitioning every order_id join downstream reuses. Rows with the
-        same order_id are copies, so projecting to ``columns`` (order_id is always kept)
-        before the distinct gives the same orders while the scan reads only those columns.
+        Rows with the same order_id are copies, so projecting to ``columns`` (order_id is
+        always kept) before the distinct gives the same orders while the scan reads only
+        those columns.
         """
         rows = self.purchase_orders.where(F.col("order_id").isNotNull())
         if columns:
             rows = rows.select("order_id", *[c for c in dict.fromkeys(columns) if c != "order_id"])
-        return rows.repartition("order_id").distinct()
+        return rows.distinct()
 
     def order_items_distinct(self, keep_null_orders: bool = False) -> DataFrame:
-        """Distinct item rows, hash-partitioned by order_id.
-
-        The distinct runs on the order_id partitioning, so the order join that
-        follows needs no second shuffle of the largest table. Rows without an order
-        id never join an order; with ``keep_null_orders`` they are deduplicated on
-        their full row (so they cannot pile into one partition) and appended.
-        """
+        """Distinct item rows; rows without an order id only with ``keep_null_orders``."""
         items = self.order_items
-        keyed = items.where(F.col("order_id").isNotNull()).repartition("order_id").distinct()
         if not keep_null_orders:
-            return keyed
-        return keyed.unionByName(items.where(F.col("order_id").isNull()).distinct())
+            items = items.where(F.col("order_id").isNotNull())
+        return items.distinct()
 
 
 def read_tables(spark: SparkSession, path: str, fmt: str = "parquet") -> Tables:
