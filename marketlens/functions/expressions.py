@@ -59,11 +59,6 @@ def lead_micros() -> Column:
     return micros_between("order_purchase_timestamp", "order_delivered_customer_date")
 
 
-def lead_days() -> Column:
-    """Fractional days from purchase to delivery (double, for bucketing and features)."""
-    return lead_micros() / F.lit(float(MICROS_PER_DAY))
-
-
 def days_late() -> Column:
     """Whole days from the promised day to the delivery day."""
     return F.datediff(delivered_date(), F.col("order_estimated_delivery_date"))
@@ -155,12 +150,6 @@ def sum_micros(c: Column) -> Column:
     return F.sum(c.cast(BIG))
 
 
-def rint_round(c: Column, scale: int) -> Column:
-    """Half-to-even rounding of a double the way NumPy does it: ``rint(x * 10^s) / 10^s``."""
-    p = float(10 ** scale)
-    return F.rint(c * F.lit(p)) / F.lit(p)
-
-
 # ---------------------------------------------------------------- categories
 
 def with_category(products: DataFrame, categories: DataFrame, name: str = "category") -> DataFrame:

@@ -35,12 +35,6 @@ MODEL_FEATURES = (
     "lag_1d", "lag_7d", "is_weekend", "month", "week_of_year",
 )
 
-FLAG_COLUMNS = (
-    "order_date", "daily_orders", "daily_revenue", "rolling_7d_avg", "rolling_30d_avg", "deviation_pct",
-    "is_anomaly", "anomaly_score", "anomaly_type", "is_weekend", "month",
-)
-
-
 def _series_window(keys: Sequence[str]) -> Window:
     return Window.partitionBy(*keys) if keys else Window.partitionBy()
 

@@ -29,7 +29,6 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketlens.functions.lookups import FORECAST_HOLIDAYS, HOLIDAY_LOWER_WINDOW, HOLIDAY_UPPER_WINDOW, to_date
 from marketlens.operators.timeseries import DATE, by_series
@@ -324,11 +323,3 @@ def demand_forecast(
     """Forecast output for the given dense series (history plus future rows), keyed by
     ``category, order_date`` and left unsorted so the fits run once."""
     return forecast_series(dense, holidays, "category", settings)
-
-
-def holdout_split(dense: DataFrame, days: int = 90, keys: Sequence[str] = ("category",)) -> tuple[DataFrame, DataFrame]:
-    """Split each series into its history without the last ``days`` and those held-out days."""
-    keys = list(keys)
-    last = dense.groupBy(*keys).agg(F.max(DATE).alias("_last"))
-    marked = dense.join(last, keys).withColumn("_held", F.col(DATE) > F.date_sub("_last", days))
-    return marked.where(~F.col("_held")).drop("_last", "_held"), marked.where(F.col("_held")).drop("_last", "_held")

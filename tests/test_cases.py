@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from builders import customer, item, make_tables, order, payment, product, review, seller
+from builders import customer, item, make_tables, order, payment, review, seller
 from marketlens.operators import anomaly, categories, delivery, fulfillment, marts, quality, regional, sellers, timeseries
 
 
