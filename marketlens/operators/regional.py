@@ -171,3 +171,30 @@ def approx_median_order_value_by_state(t: Tables, accuracy: int = 10_000) -> Dat
     return agg.select("state", "orders", F.col("_median").cast("double").alias("approx_median_order_value")).orderBy(
         F.col("orders").desc(), F.col("state").asc_nulls_last()
     )
+
+
+def repeat_customers_by_state(t: Tables) -> DataFrame:
+    """Per customer state: persons with valid orders, persons with two or more, and orders per person.
+
+    Orders are first counted per (state, person), so no person's orders are gathered in
+    one place; a person with accounts in two states counts in each.
+    """
+    orders = t.orders("order_status", "customer_id").where(E.is_valid_status()).select("order_id", "customer_id")
+    customers = t.customers.where(F.col("customer_unique_id").isNotNull()).select(
+        "customer_id", "customer_unique_id", F.col("customer_state").alias("state")
+    )
+    per_person = orders.join(customers, "customer_id").groupBy("state", "customer_unique_id").agg(
+        F.count(F.lit(1)).alias("orders")
+    )
+    agg = per_person.groupBy("state").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("orders") >= 2).alias("repeat_customers"),
+        F.sum("orders").alias("orders"),
+    )
+    return agg.select(
+        "state",
+        F.col("customers").cast("long"),
+        F.col("repeat_customers").cast("long"),
+        E.pct(F.col("repeat_customers"), F.col("customers")).alias("repeat_rate_pct"),
+        E.round_ratio(F.col("orders"), F.col("customers"), 2).alias("orders_per_customer"),
+    ).orderBy(F.col("customers").desc(), F.col("state").asc_nulls_last())

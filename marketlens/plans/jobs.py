@@ -20,8 +20,10 @@ from marketlens.operators import (
     forecast,
     fulfillment,
     marts,
+    payments,
     quality,
     regional,
+    reviews,
     sellers,
     timeseries,
 )
@@ -354,3 +356,16 @@ def stream_daily_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     source = os.path.join(data_dir, "purchase_orders.parquet")
     daily_counts.stream_daily_counts(spark, source, os.path.join(run, "counts"), os.path.join(run, "checkpoint"))
     return daily_counts.current_counts(spark, os.path.join(run, "counts"))
+
+
+# ------------------------------------------------------------------ payments, reviews, customers
+def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payments.payment_mix(_t(spark, data_dir))
+
+
+def review_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.review_response_time(_t(spark, data_dir))
+
+
+def repeat_customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regional.repeat_customers_by_state(_t(spark, data_dir))
