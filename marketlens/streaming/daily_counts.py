@@ -1,8 +1,8 @@
 """Streaming daily order counts per status, exact under re-sent and late rows.
 
 Re-sent copies are removed by streaming deduplication on order_id with no event
-time bound (state lives in the checkpointed state store, RocksDB-backed when the
-session is configured for it), so a copy is dropped however late it arrives and a
+time bound (state lives in the checkpointed RocksDB state store), so a copy is
+dropped however late it arrives and a
 late original still counts on its own purchase day. Counts are kept in
 complete mode; every micro-batch writes a full snapshot (bounded by days x
 statuses) into a new folder and then moves the ``_CURRENT`` pointer, so a
@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from marketlens.sources import fs
 from marketlens.sources.schemas import SCHEMAS
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def daily_status_counts(orders: DataFrame) -> DataFrame:
     """Distinct orders per purchase date and status (works on batch and streaming frames)."""
@@ -47,8 +50,14 @@ def stream_daily_counts(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    state_store: str | None = ROCKSDB_STATE_STORE,
 ):
-    """Start (or resume) the counting stream from ``source`` into ``target``."""
+    """Start (or resume) the counting stream from ``source`` into ``target``.
+
+    The de-duplication state holds every order id seen, so by default the query runs
+    on the RocksDB state store (kept on local disk, checkpointed with the query)
+    rather than in executor memory. The setting is applied for this query's start only.
+    """
     reader = spark.readStream.schema(SCHEMAS["purchase_orders"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -59,7 +68,17 @@ def stream_daily_counts(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
+    previous = spark.conf.get(STATE_STORE_KEY, None)
+    if state_store:
+        spark.conf.set(STATE_STORE_KEY, state_store)
+    try:
+        query = writer.start()
+    finally:
+        if state_store:
+            if previous is None:
+                spark.conf.unset(STATE_STORE_KEY)
+            else:
+                spark.conf.set(STATE_STORE_KEY, previous)
     if available_now:
         query.awaitTermination()
     return query
