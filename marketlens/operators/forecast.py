@@ -12,7 +12,9 @@ order 3 (7 days) and 10 (365.25 days). The two factors are fitted by alternating
 penalised least squares; the L1 penalty is solved by iteratively reweighted ridge.
 The predictive spread combines the recent residual spread (scaled with the level,
 as for count data) with the variance of future slope changes, without sampling.
-For count series the point forecast is the median of a Poisson / negative-binomial
+Over the horizon the final slope is damped by half (a damped trend holds up better than
+full extrapolation when growth levels off near the end of the history). For count
+series the point forecast is the median of a Poisson / negative-binomial
 predictive distribution with the model mean, and the interval its shortest run of
 counts holding the requested probability.
 """
@@ -58,6 +60,9 @@ class ForecastSettings:
     holidays_prior_scale: float = 10.0
     residual_window: int = 90
     count_data: bool = True
+    # Share of the final slope carried into the horizon (1 continues the last trend
+    # segment, 0 holds the level).
+    trend_damping: float = 0.5
     normal_above: float = 50.0
 
 
@@ -165,6 +170,9 @@ def fit_and_forecast(
         sigma2 = max(float(np.mean(resid**2)), 1e-6)
 
     g_all = trend_x @ theta
+    if settings.trend_damping != 1.0 and len(t) > n:
+        slope_end = theta[0] + (theta[2:].sum() if n_cp else 0.0)
+        g_all[n:] = g_all[n - 1] + settings.trend_damping * slope_end * (t[n:] - t[n - 1])
     yhat_all = g_all * (1.0 + seas_x @ beta)
     fitted = yhat_all[:n]
     future = yhat_all[n:]
