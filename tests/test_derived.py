@@ -1,5 +1,6 @@
 """Queries without a reference statement: checked against their parts, brute force or bounds."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -97,3 +98,44 @@ def test_forecast_blend_keeps_rows_and_marks_last_actual(spark, data_root):
     assert all((r.is_anomaly is None) == (r.order_date > flagged_until) for r in rows)
     one = dashboards.forecast_with_anomalies(fc, flags, category=rows[0].category)
     assert {r.category for r in one.collect()} == {rows[0].category}
+
+
+def test_all_category_forecast_on_a_real_holdout(spark, data_root):
+    t = read_tables(spark, os.path.join(data_root, "sf0.1"))
+    daily = marts.category_daily_orders(t)
+    last = daily.agg(F.max("order_date")).first()[0]
+    cutoff = last - dt.timedelta(days=90)
+    history = daily.where(F.col("order_date") <= cutoff)
+    out = forecast.demand_forecast(timeseries.dense_daily_series(history, n=None)).where("is_forecast").toPandas()
+    actual = timeseries.dense_daily_series(daily, n=None).toPandas()
+    import numpy as np
+    import pandas as pd
+
+    out["order_date"] = pd.to_datetime(out["order_date"])
+    actual["order_date"] = pd.to_datetime(actual["order_date"])
+    merged = out.merge(actual, on=["category", "order_date"], how="inner")
+    assert len(merged) > 0
+    ratios, inside = [], []
+    hist = actual[actual["order_date"] <= pd.Timestamp(cutoff)]
+    for cat, g in merged.groupby("category"):
+        last_week = hist[hist["category"] == cat].sort_values("order_date")["daily_orders"].to_numpy()[-7:]
+        if len(last_week) < 7:
+            continue
+        g = g.sort_values("order_date")
+        naive = np.tile(last_week, 14)[: len(g)]
+        model_err = np.mean(np.abs(g["forecast"] - g["daily_orders"]))
+        naive_err = np.mean(np.abs(naive - g["daily_orders"]))
+        ratios.append(model_err / naive_err if naive_err else (1.0 if model_err == 0 else 2.0))
+        inside.extend(((g["daily_orders"] >= g["lower_bound"]) & (g["daily_orders"] <= g["upper_bound"])).tolist())
+    assert np.median(ratios) < 1.0
+    assert 0.65 <= np.mean(inside) <= 0.95
+
+
+def test_anomaly_summary_counts_the_flags(spark, data_root):
+    t = read_tables(spark, os.path.join(data_root, "sf0.01"))
+    flags = anomaly.anomaly_flags(timeseries.daily_totals(marts.category_daily_orders(t))).cache()
+    summary = {r.anomaly_type: r.flagged_days for r in anomaly.anomaly_summary(flags).collect()}
+    flagged = [r.anomaly_type for r in flags.where("is_anomaly").collect()]
+    assert summary == {k: flagged.count(k) for k in set(flagged)}
+    assert abs(len(flagged) / flags.count() - 0.05) < 0.01
+    flags.unpersist()
