@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,9 +110,6 @@ def test_all_category_forecast_on_a_real_holdout(spark, data_root):
     history = daily.where(F.col("order_date") <= cutoff)
     out = forecast.demand_forecast(timeseries.dense_daily_series(history, n=None)).where("is_forecast").toPandas()
     actual = timeseries.dense_daily_series(daily, n=None).toPandas()
-    import numpy as np
-    import pandas as pd
-
     out["order_date"] = pd.to_datetime(out["order_date"])
     actual["order_date"] = pd.to_datetime(actual["order_date"])
     merged = out.merge(actual, on=["category", "order_date"], how="inner")
