@@ -7,6 +7,7 @@ can be composed directly.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,9 @@ from marketlens.sources.tables import read_tables
 from marketlens.streaming import daily_counts, order_ingest
 
 
+LOG = logging.getLogger("marketlens")
+
+
 def _t(spark: SparkSession, data_dir: str):
     return read_tables(spark, data_dir)
 
@@ -305,14 +309,20 @@ def anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feats.drop("_rolling_7d_avg_r", "_rolling_30d_avg_r").orderBy("order_date")
 
 
-def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    dense = timeseries.dense_daily_series(_daily(spark, data_dir), n=5)
+def _forecast_or_report(spark: SparkSession, dense: DataFrame) -> DataFrame:
+    """The forecast of the dense series; when no series qualifies, an empty result and a warning."""
+    if dense.isEmpty():
+        LOG.warning("no category series has enough history to forecast; nothing was forecast")
+        return spark.createDataFrame([], forecast.FORECAST_SCHEMA)
     return forecast.demand_forecast(dense)
 
 
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _forecast_or_report(spark, timeseries.dense_daily_series(_daily(spark, data_dir), n=5))
+
+
 def forecast_all_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    dense = timeseries.dense_daily_series(_daily(spark, data_dir), n=None)
-    return forecast.demand_forecast(dense)
+    return _forecast_or_report(spark, timeseries.dense_daily_series(_daily(spark, data_dir), n=None))
 
 
 def daily_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
