@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions import expressions as E
-from marketlens.functions.lookups import KNOWN_EVENTS, to_date
-from marketlens.operators.timeseries import DATE, by_series
+from marketlens.functions.lookups import KNOWN_EVENTS, MAX_LITERAL_LOOKUP, to_date
+from marketlens.operators.timeseries import DATE, by_series, fill_daily_gaps
 
 # The per-series kernels below run in Python workers; ship this module's code with
 # them so workers need not have the package installed.
@@ -285,6 +285,8 @@ def isolation_forest(
 # ---------------------------------------------------------------- labels and outputs
 
 def _event_lookup(events: Mapping[str, str], date_col: Column) -> Column:
+    if len(events) > MAX_LITERAL_LOOKUP:
+        raise ValueError(f"{len(events)} known events are too many for a literal map; join a table instead")
     if not events:
         return F.lit(None).cast("string")
     flat = []
@@ -366,8 +368,6 @@ def anomaly_summary(flags: DataFrame) -> DataFrame:
 
 def anomaly_flags_by_series(daily: DataFrame, keys: Sequence[str] = ("category",), min_days: int = 30, **kwargs) -> DataFrame:
     """Flags within each series of a sparse daily table: zero-filled per series, short series skipped."""
-    from marketlens.operators.timeseries import fill_daily_gaps
-
     keys = list(keys)
     dense = fill_daily_gaps(daily, keys, min_days=min_days)
     return anomaly_flags(dense, keys, **kwargs)
