@@ -138,3 +138,19 @@ def test_anomaly_summary_counts_the_flags(spark, data_root):
     assert summary == {k: flagged.count(k) for k in set(flagged)}
     assert abs(len(flagged) / flags.count() - 0.05) < 0.01
     flags.unpersist()
+
+
+def test_projected_distinct_orders_are_the_distinct_orders(spark, odd):
+    cols = ("order_status", "order_purchase_timestamp")
+    projected = odd.orders(*cols)
+    full = odd.purchase_orders.where(F.col("order_id").isNotNull()).distinct().select("order_id", *cols)
+    assert projected.count() == full.count() == projected.select("order_id").distinct().count()
+    assert projected.exceptAll(full).count() == 0 and full.exceptAll(projected).count() == 0
+
+
+def test_distinct_items_keep_quantity_rows(spark):
+    from builders import item, make_tables
+
+    t = make_tables(spark, order_items=[item("o1", 1), item("o1", 2), item("o1", 2), item(None, 1)])
+    assert t.order_items_distinct().count() == 2
+    assert t.order_items_distinct(keep_null_orders=True).count() == 3
