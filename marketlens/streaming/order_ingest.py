@@ -5,7 +5,9 @@ Each micro-batch is written, deduplicated on order_id, into its own
 under the same id after a restart, so a replay replaces its own folder and no batch
 is lost or applied twice. The current table resolves every order_id to the row of
 its latest batch (a new id is an insert, a known id is replaced). Late rows are
-appended like any other; nothing is dropped by event time.
+appended like any other; nothing is dropped by event time. ``compact_orders``
+bounds the read cost: it snapshots the current rows and later reads skip the batches
+the snapshot covers.
 """
 
 from __future__ import annotations
@@ -54,10 +56,50 @@ def ingest_orders(
     return query
 
 
+SNAPSHOT_POINTER = "_SNAPSHOT"
+
+
+def _latest_batch(spark: SparkSession, target: str) -> int | None:
+    ids = [int(d.split("=", 1)[1]) for d in fs.list_dirs(spark, target) if d.startswith("batch=")]
+    return max(ids) if ids else None
+
+
 def current_orders(spark: SparkSession, target: str) -> DataFrame:
-    """The keyed table: per order_id, the row from the latest batch that carried it."""
-    if not any(d.startswith("batch=") for d in fs.list_dirs(spark, target)):
+    """The keyed table: per order_id, the row from the latest batch that carried it.
+
+    When a compacted snapshot exists, it stands for every batch up to its id and only
+    newer batch folders are read (partition pruning on ``batch``).
+    """
+    snapshot = fs.read_text(spark, os.path.join(target, SNAPSHOT_POINTER))
+    upto = int(snapshot.strip()) if snapshot else None
+    parts = []
+    if upto is not None:
+        base = spark.read.parquet(os.path.join(target, "_snapshots", f"upto={upto}"))
+        parts.append(base.select(*ORDER_COLUMNS, F.lit(upto).alias("batch")))
+    latest = _latest_batch(spark, target)
+    if latest is not None and (upto is None or latest > upto):
+        log = spark.read.parquet(target)
+        if upto is not None:
+            log = log.where(F.col("batch") > upto)
+        parts.append(log.select(*ORDER_COLUMNS, F.col("batch").cast("int").alias("batch")))
+    if not parts:
         return spark.createDataFrame([], SCHEMAS["purchase_orders"])
-    log = spark.read.parquet(target)
-    latest = log.groupBy("order_id").agg(F.max_by(F.struct(*ORDER_COLUMNS), F.col("batch")).alias("_row"))
-    return latest.select("_row.*")
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest_rows = rows.groupBy("order_id").agg(F.max_by(F.struct(*ORDER_COLUMNS), F.col("batch")).alias("_row"))
+    return latest_rows.select("_row.*")
+
+
+def compact_orders(spark: SparkSession, target: str) -> int | None:
+    """Write the current table as a snapshot covering every batch so far, then point reads at it.
+
+    Later reads scan the snapshot plus newer batches only. The pointer is replaced only
+    after the snapshot is written completely; batch folders are left in place.
+    Returns the batch id the snapshot covers (None when nothing was ingested).
+    """
+    latest = _latest_batch(spark, target)
+    if latest is None:
+        return None
+    current = current_orders(spark, target)
+    current.write.mode("overwrite").parquet(os.path.join(target, "_snapshots", f"upto={latest}"))
+    fs.write_text(spark, os.path.join(target, SNAPSHOT_POINTER), str(latest))
+    return latest

@@ -89,6 +89,7 @@ def test_ingest_stream_upserts_and_restarts_without_duplicates(spark, scratch, d
     first.write.parquet(os.path.join(src, "part1"))
     target, ck = os.path.join(scratch, "orders"), os.path.join(scratch, "ck")
     order_ingest.ingest_orders(spark, src + "/*", target, ck)
+    assert order_ingest.compact_orders(spark, target) == 0
     second.write.parquet(os.path.join(src, "part2"))
     order_ingest.ingest_orders(spark, src + "/*", target, ck)
     got = order_ingest.current_orders(spark, target)
