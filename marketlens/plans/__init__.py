@@ -1,0 +1 @@
+"""Runnable jobs over a data folder and the resumable end-to-end pipeline."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: keyed order ingest and exact daily order counts."""
