@@ -106,3 +106,15 @@ def test_daily_counts_stream_matches_batch(spark, scratch, data_root):
     got = daily_counts.current_counts(spark, target)
     expected = daily_counts.daily_status_counts(spark.read.parquet(source))
     assert not diff_rows(rows_of_spark(got), rows_of_spark(expected))
+
+
+def test_refresh_stops_before_writing_when_an_input_is_missing(spark, scratch, data_root):
+    t = read_tables(spark, os.path.join(data_root, "sf0.001"))
+    src = os.path.join(scratch, "src")
+    _write_exports(spark, t, src)
+    os.remove(loader.source_file(src, "order_reviews"))
+    work = os.path.join(scratch, "work")
+    with pytest.raises(FileNotFoundError) as err:
+        pipeline.full_refresh(spark, src, work)
+    assert "order_reviews.csv" in str(err.value)
+    assert not os.path.exists(work)
