@@ -30,6 +30,24 @@ from marketlens.operators.base import (
 from marketlens.sources.tables import Tables
 
 
+def _review_aggs(one_review_per_order: bool) -> list:
+    """Review totals per group: score sum and count over review rows, or over per-order means."""
+    if one_review_per_order:
+        order_mean = F.when(
+            F.col("score_n") > 0,
+            F.col("score_sum").cast(T.DecimalType(20, 0)) / F.col("score_n").cast(T.DecimalType(20, 0)),
+        ).cast(T.DecimalType(30, 12))
+        return [F.sum(order_mean).alias("score_total"), F.count(order_mean).alias("score_count")]
+    return [F.sum("score_sum").alias("score_total"), F.sum("score_n").alias("score_count")]
+
+
+def _review_average(one_review_per_order: bool):
+    if one_review_per_order:
+        mean = F.round(F.col("score_total") / F.col("score_count"), 2).cast("double")
+        return F.when(F.col("score_count") > 0, mean)
+    return E.round_ratio(F.col("score_total"), F.col("score_count"), 2)
+
+
 def exec_kpis(t: Tables, one_review_per_order: bool = False) -> DataFrame:
     """Monthly executive KPIs over paid orders of every status with a purchase time.
 
@@ -41,22 +59,8 @@ def exec_kpis(t: Tables, one_review_per_order: bool = False) -> DataFrame:
     o = order_facts(orders.join(paid(t), "order_id"))
     o = with_review_rows(o, review_rollup(t))
     lead = F.col("lead_micros")
-    if one_review_per_order:
-        rows = F.lit(1).cast("long")
-        order_mean = F.when(
-            F.col("score_n") > 0,
-            F.col("score_sum").cast(T.DecimalType(20, 0)) / F.col("score_n").cast(T.DecimalType(20, 0)),
-        ).cast(T.DecimalType(30, 12))
-        review_aggs = [
-            F.sum(order_mean).alias("score_total"),
-            F.count(order_mean).alias("score_count"),
-        ]
-    else:
-        rows = F.col("rows")
-        review_aggs = [
-            F.sum("score_sum").alias("score_total"),
-            F.sum("score_n").alias("score_count"),
-        ]
+    rows = F.lit(1).cast("long") if one_review_per_order else F.col("rows")
+    review_aggs = _review_aggs(one_review_per_order)
     monthly = o.groupBy("order_month").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.count_if(F.col("delivered")).alias("delivered_orders"),
@@ -69,10 +73,7 @@ def exec_kpis(t: Tables, one_review_per_order: bool = False) -> DataFrame:
         *review_aggs,
         F.count_distinct("customer_id").alias("unique_customers"),
     )
-    if one_review_per_order:
-        avg_review = F.round(F.col("score_total") / F.col("score_count"), 2).cast("double")
-    else:
-        avg_review = E.round_ratio(F.col("score_total"), F.col("score_count"), 2)
+    avg_review = _review_average(one_review_per_order)
     return monthly.select(
         "order_month",
         F.col("total_orders").cast("long"),
@@ -83,15 +84,22 @@ def exec_kpis(t: Tables, one_review_per_order: bool = False) -> DataFrame:
         E.avg_days(F.col("lead_sum"), F.col("lead_n")).alias("avg_lead_time_days"),
         E.round_ratio(F.col("revenue_cents"), F.lit(100), 2).alias("total_revenue"),
         E.avg_cents(F.col("revenue_cents"), F.col("row_n")).alias("avg_order_value"),
-        F.when(F.col("score_count") > 0, avg_review).alias("avg_review_score"),
+        avg_review.alias("avg_review_score"),
         F.col("unique_customers").cast("long"),
     )
 
 
-def regional_demand(t: Tables, regions: Mapping[str, str] = STATE_REGIONS) -> DataFrame:
-    """Per customer state: demand, revenue, late rate, lead time and reviews, with region."""
+def regional_demand(
+    t: Tables, regions: Mapping[str, str] = STATE_REGIONS, one_review_per_order: bool = False
+) -> DataFrame:
+    """Per customer state: demand, revenue, late rate, lead time and reviews, with region.
+
+    By default an order counts once per review row, as a row-level join to reviews
+    gives; with ``one_review_per_order`` each order counts once and contributes the
+    mean of its review scores.
+    """
     d = with_review_rows(demand_rows(t), review_rollup(t))
-    rows = F.col("rows")
+    rows = F.lit(1).cast("long") if one_review_per_order else F.col("rows")
     lead = F.col("lead_micros")
     per_state = d.groupBy(F.col("customer_state").alias("state")).agg(
         F.count(F.lit(1)).alias("total_orders"),
@@ -102,8 +110,7 @@ def regional_demand(t: Tables, regions: Mapping[str, str] = STATE_REGIONS) -> Da
         F.count_if(F.col("delivered")).alias("delivered_orders"),
         F.sum(lead.cast(E.BIG) * rows).alias("lead_sum"),
         F.sum(F.when(lead.isNotNull(), rows)).alias("lead_n"),
-        F.sum("score_sum").alias("score_total"),
-        F.sum("score_n").alias("score_count"),
+        *_review_aggs(one_review_per_order),
     )
     return per_state.select(
         "state",
@@ -114,7 +121,7 @@ def regional_demand(t: Tables, regions: Mapping[str, str] = STATE_REGIONS) -> Da
         E.avg_cents(F.col("revenue_cents"), F.col("row_n")).alias("avg_order_value"),
         E.pct(F.col("late_orders"), F.col("delivered_orders")).alias("late_delivery_rate_pct"),
         E.avg_days(F.col("lead_sum"), F.col("lead_n")).alias("avg_lead_time_days"),
-        E.round_ratio(F.col("score_total"), F.col("score_count"), 2).alias("avg_review_score"),
+        _review_average(one_review_per_order).alias("avg_review_score"),
     )
 
 

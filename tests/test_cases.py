@@ -64,6 +64,9 @@ def test_two_reviews_double_mart_revenue_but_not_state_revenue(spark):
     assert kpis.total_revenue == 200.0 and kpis.avg_order_value == 100.0 and kpis.avg_review_score == 4.0
     once = one(marts.exec_kpis(t, one_review_per_order=True))
     assert once.total_revenue == 100.0 and once.avg_review_score == 4.0
+    assert one(marts.regional_demand(t)).total_revenue == 200.0
+    state = one(marts.regional_demand(t, one_review_per_order=True))
+    assert state.total_revenue == 100.0 and state.avg_order_value == 100.0 and state.avg_review_score == 4.0
 
 
 def test_on_time_rate_can_exceed_100(spark):
