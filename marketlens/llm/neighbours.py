@@ -115,9 +115,10 @@ def nearest_neighbours(
     if not total:
         return spark.createDataFrame([], empty)
     drawn = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < math.ceil((1 << 20) * min(1.0, sample_rows / total))
-    sample = matrix(sound.filter(drawn).select("vector").toArrow()["vector"]) if total else None
+    sample = matrix(sound.filter(drawn).select("vector").toArrow()["vector"])
     depth = max(6, min(math.ceil(math.log2(total / leaf_rows)), int(math.log2(max(16, len(sample)) / 2))))
     forest = spark.sparkContext.broadcast(Forest(sample, trees, depth))
+    share = max(search_share, 4 * count * trees / total)  # so a few rows are all looked at
 
     @F.arrow_udf("array<int>")
     def leaves(vectors: pa.Array) -> pa.Array:
@@ -128,7 +129,7 @@ def nearest_neighbours(
     @F.arrow_udf("array<int>")
     def searched(vectors: pa.Array) -> pa.Array:
         size = forest.value.nodes + 1
-        return pa.array([[tree * size + leaf for tree, leaf in forest.value.search(v, search_share)] for v in matrix(vectors)], pa.list_(pa.int32()))
+        return pa.array([[tree * size + leaf for tree, leaf in forest.value.search(v, share)] for v in matrix(vectors)], pa.list_(pa.int32()))
 
     placed = sound.withColumn("leaf", F.explode(leaves("vector")))
     looked = asked.withColumn("leaf", F.explode(searched("vector")))
