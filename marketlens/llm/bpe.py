@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Words (and pairs of tokens) that a Python worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 NEVER = 1 << 60
 
 
@@ -230,6 +230,6 @@ class BytePairCodec:
         @F.arrow_udf(T.StringType())
         def text_of(arrays: pa.Array) -> pa.Array:
             vocabulary = _loaded(spec.value)
-            return pa.array([vocabulary.decode(ids.values.to_pylist()) if ids.is_valid else None for ids in arrays], pa.string())
+            return pa.array([vocabulary.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in arrays], pa.string())
 
         return text_of(ids)
