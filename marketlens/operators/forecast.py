@@ -58,12 +58,10 @@ class ForecastSettings:
     # daily counts otherwise chase noise and extrapolate it.
     seasonality_prior_scale: float = 0.1
     holidays_prior_scale: float = 10.0
-    residual_window: int = 90
     count_data: bool = True
     # Share of the final slope carried into the horizon (1 continues the last trend
     # segment, 0 holds the level).
     trend_damping: float = 0.5
-    normal_above: float = 50.0
 
 
 DEFAULT_SETTINGS = ForecastSettings()
@@ -177,13 +175,10 @@ def fit_and_forecast(
     fitted = yhat_all[:n]
     future = yhat_all[n:]
 
-    # Observation spread from the recent residuals, scaled with the level like counts.
-    window = min(n, settings.residual_window)
-    recent_resid = (ys - fitted)[-window:]
-    sd_recent = float(np.std(recent_resid, ddof=1)) if window > 1 else float(np.sqrt(sigma2))
-    level_recent = max(float(np.mean(np.maximum(fitted[-window:], 0.0))), 1e-6)
-    level_ratio = np.maximum(future, 0.0) / level_recent
-    sd_obs = sd_recent * np.sqrt(np.maximum(level_ratio, 0.25))
+    # Observation spread from all residuals, relative to the root of the level as for counts.
+    floor = max(0.25 * float(np.mean(np.maximum(fitted, 0.0))), 1e-6)
+    relative = (ys - fitted) / np.sqrt(np.maximum(fitted, floor))
+    sd_obs = float(np.std(relative, ddof=1)) * np.sqrt(np.maximum(future, floor))
 
     # Trend uncertainty: future slope changes at the historical rate with the fitted mean size.
     delta = theta[2:]
@@ -196,7 +191,7 @@ def fit_and_forecast(
     mean = np.maximum(future, 0.0) * scale
     spread = sd * scale
     if settings.count_data:
-        point, lower, upper = count_forecast(mean, spread, settings.interval_width, settings.normal_above)
+        point, lower, upper = count_forecast(mean, spread, settings.interval_width)
     else:
         zq = _z_value(settings.interval_width)
         point, lower, upper = mean, mean - zq * spread, mean + zq * spread
@@ -219,42 +214,23 @@ def _count_pmf(mu: float, var: float, kmax: int) -> np.ndarray:
     return pmf / pmf.sum()
 
 
-def count_forecast(mean: np.ndarray, sd: np.ndarray, width: float, normal_above: float = 50.0):
+def count_forecast(mean: np.ndarray, sd: np.ndarray, width: float):
     """Point forecast and interval from a count-valued predictive distribution.
 
     The point is the predictive median (the value that minimises expected absolute
     error) and the interval the shortest run of counts holding ``width`` of the
-    probability. Large means use the normal approximation.
+    probability, at every volume.
     """
-    point = np.empty_like(mean)
-    lower = np.empty_like(mean)
-    upper = np.empty_like(mean)
-    zq = _z_value(width)
+    point, lower, upper = np.zeros_like(mean), np.zeros_like(mean), np.zeros_like(mean)
     for i, (mu, s) in enumerate(zip(mean, sd)):
-        var = max(float(s) ** 2, float(mu))
         if mu <= 1e-9:
-            point[i] = lower[i] = upper[i] = 0.0
-            continue
-        if mu > normal_above:
-            half = zq * np.sqrt(var)
-            point[i], lower[i], upper[i] = mu, mu - half, mu + half
             continue
-        kmax = int(mu + 12 * np.sqrt(var) + 20)
-        pmf = _count_pmf(float(mu), var, kmax)
-        cdf = np.cumsum(pmf)
-        point[i] = float(np.searchsorted(cdf, 0.5))
-        lo = hi = int(np.argmax(pmf))
-        mass = pmf[lo]
-        while mass < width and (lo > 0 or hi < kmax):
-            left = pmf[lo - 1] if lo > 0 else -1.0
-            right = pmf[hi + 1] if hi < kmax else -1.0
-            if right >= left:
-                hi += 1
-                mass += pmf[hi]
-            else:
-                lo -= 1
-                mass += pmf[lo]
-        lower[i], upper[i] = float(lo), float(hi)
+        var = max(float(s) ** 2, float(mu))
+        pmf = _count_pmf(float(mu), var, int(mu + 12 * np.sqrt(var) + 20))
+        point[i] = np.searchsorted(np.cumsum(pmf), 0.5)
+        likeliest = np.argsort(-pmf, kind="stable")  # one run of counts, as there is one peak
+        held = likeliest[: np.searchsorted(np.cumsum(pmf[likeliest]), width) + 1]
+        lower[i], upper[i] = held.min(), held.max()
     return point, lower, upper
 
 

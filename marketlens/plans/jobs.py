@@ -379,3 +379,12 @@ def review_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return regional.repeat_customers_by_state(_t(spark, data_dir))
+
+
+def late_dispatch_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.late_dispatch_by_seller(_t(spark, data_dir))
+
+
+def delay_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reads table ``zip_prefixes`` (one point for each zip code) beside the marketplace tables."""
+    return delivery.delay_by_distance(_t(spark, data_dir), spark.read.parquet(os.path.join(data_dir, "zip_prefixes.parquet")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Callable, Mapping
 
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.sources import fs
 
+LOG = logging.getLogger("marketlens")
+
 EXPORT_NAMES = ("exec_kpis", "seller_scorecard", "regional_demand", "category_daily", "forecast_output", "anomaly_flags")
 MANIFEST_SCHEMA = "file_name string, present boolean, row_count bigint, bytes bigint"
 
@@ -47,17 +50,23 @@ def export_csv(
             errors[name] = None
         except Exception as exc:  # one broken output must not stop the rest
             errors[name] = f"{type(exc).__name__}: {exc}"
+            LOG.error("export of %s failed: %s", name, errors[name])
             if on_error is not None:
                 on_error(name, exc)
     return errors
 
 
-def export_manifest(spark: SparkSession, dest: str, names=EXPORT_NAMES) -> DataFrame:
-    """Per expected name: written completely (commit marker present), data rows and bytes."""
+def export_manifest(spark: SparkSession, dest: str, names=EXPORT_NAMES, errors: Mapping[str, str | None] | None = None) -> DataFrame:
+    """Per expected name: written completely (commit marker present), data rows and bytes.
+
+    With ``errors``, the result of ``export_csv``, only what that export wrote counts as
+    present; a file left by an earlier one doesn't.
+    """
     rows = []
     for name in names:
         path = os.path.join(dest, name)
-        present = fs.exists(spark, os.path.join(path, "_SUCCESS"))
+        written = errors is None or (name in errors and errors[name] is None)
+        present = written and fs.exists(spark, os.path.join(path, "_SUCCESS"))
         if present:
             count = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).count()
             size = sum(b for _, b in fs.data_files(spark, path))

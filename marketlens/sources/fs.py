@@ -4,6 +4,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -40,13 +41,20 @@ def data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing it (used for commit markers and pointers)."""
+    """Write a small text file (a commit marker or pointer), replacing one in a single step: readers
+    see the old text or the new one, and a crash leaves one of them."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    new = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}")
+    out = fs.create(new, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    how = gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(new, p, how)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -86,13 +94,15 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide working folder: the session's checkpoint folder.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only
-    when neither is set, as in a local test session, a new local folder is made and
-    registered as the checkpoint folder.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). When neither
+    is set, a local session gets a new local folder, registered as its checkpoint folder;
+    on a cluster, whose machines would not share it, that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="marketlens-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local

@@ -60,7 +60,9 @@ SNAPSHOT_POINTER = "_SNAPSHOT"
 
 
 def _latest_batch(spark: SparkSession, target: str) -> int | None:
-    ids = [int(d.split("=", 1)[1]) for d in fs.list_dirs(spark, target) if d.startswith("batch=")]
+    """The last batch written completely. One that a stop cut short is written again later."""
+    done = [d for d in fs.list_dirs(spark, target) if d.startswith("batch=") and fs.exists(spark, os.path.join(target, d, "_SUCCESS"))]
+    ids = [int(d.split("=", 1)[1]) for d in done]
     return max(ids) if ids else None
 
 
@@ -78,7 +80,7 @@ def current_orders(spark: SparkSession, target: str) -> DataFrame:
         parts.append(base.select(*ORDER_COLUMNS, F.lit(upto).alias("batch")))
     latest = _latest_batch(spark, target)
     if latest is not None and (upto is None or latest > upto):
-        log = spark.read.parquet(target)
+        log = spark.read.parquet(target).where(F.col("batch") <= latest)
         if upto is not None:
             log = log.where(F.col("batch") > upto)
         parts.append(log.select(*ORDER_COLUMNS, F.col("batch").cast("int").alias("batch")))
@@ -99,6 +101,9 @@ def compact_orders(spark: SparkSession, target: str) -> int | None:
     latest = _latest_batch(spark, target)
     if latest is None:
         return None
+    snapshot = fs.read_text(spark, os.path.join(target, SNAPSHOT_POINTER))
+    if snapshot and int(snapshot.strip()) >= latest:
+        return int(snapshot.strip())
     current = current_orders(spark, target)
     current.write.mode("overwrite").parquet(os.path.join(target, "_snapshots", f"upto={latest}"))
     fs.write_text(spark, os.path.join(target, SNAPSHOT_POINTER), str(latest))

@@ -18,7 +18,7 @@ def test_data_dir() -> str:
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, "zip_prefixes"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con
 

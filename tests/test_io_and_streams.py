@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from builders import customer, make_tables, order, review
 from compare import diff_rows, rows_of_spark
 from marketlens.plans import pipeline
-from marketlens.sources import exports, loader
-from marketlens.sources.schemas import TABLE_NAMES
+from marketlens.sources import exports, fs, loader
+from marketlens.sources.exports import export_csv, export_manifest
+from marketlens.sources.schemas import SCHEMAS, TABLE_NAMES
 from marketlens.sources.store import TableStore
 from marketlens.sources.tables import read_tables
 from marketlens.streaming import daily_counts, order_ingest
@@ -118,3 +119,36 @@ def test_refresh_stops_before_writing_when_an_input_is_missing(spark, scratch, d
         pipeline.full_refresh(spark, src, work)
     assert "order_reviews.csv" in str(err.value)
     assert not os.path.exists(work)
+
+
+def _orders(spark, ids, status):
+    rows = spark.createDataFrame([(i,) for i in ids], "order_id string")
+    return rows.select(*[
+        (F.col("order_id") if f.name == "order_id" else F.lit(status if f.name == "order_status" else None)).cast(f.dataType).alias(f.name)
+        for f in SCHEMAS["purchase_orders"].fields
+    ])
+
+
+def test_compaction_ignores_a_batch_cut_short(spark, scratch):
+    _orders(spark, ["a", "b"], "created").write.parquet(f"{scratch}/batch=0")
+    os.makedirs(f"{scratch}/batch=1/_temporary")  # as a stop in mid-batch leaves it
+    assert order_ingest.compact_orders(spark, scratch) == 0
+    _orders(spark, ["b", "c"], "shipped").write.mode("overwrite").parquet(f"{scratch}/batch=1")
+    expected = {"a": "created", "b": "shipped", "c": "shipped"}
+    for _ in range(3):
+        assert {r.order_id: r.order_status for r in order_ingest.current_orders(spark, scratch).collect()} == expected
+        assert order_ingest.compact_orders(spark, scratch) == 1
+
+
+def test_a_failed_export_is_absent_though_an_old_file_is_there(spark, scratch):
+    export_csv({"exec_kpis": spark.range(3)}, scratch)
+    errors = export_csv({"exec_kpis": lambda: 1 / 0}, scratch)
+    assert errors["exec_kpis"].startswith("ZeroDivisionError")
+    assert [tuple(r) for r in export_manifest(spark, scratch, ["exec_kpis"], errors).collect()] == [("exec_kpis", False, None, None)]
+
+
+def test_a_pointer_is_replaced_whole(spark, scratch):
+    for text in ("one", "two"):
+        fs.write_text(spark, f"{scratch}/pointer", text)
+        assert fs.read_text(spark, f"{scratch}/pointer") == text
+    assert [name for name in os.listdir(scratch) if not name.startswith(".")] == ["pointer"]

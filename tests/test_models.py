@@ -6,7 +6,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from marketlens.functions.lookups import easter, holidays_of
 from marketlens.operators import anomaly, forecast
+from marketlens.operators.forecast import count_forecast
 
 
 def _series(days=500, seed=7, level=6.0, growth=0.004):
@@ -83,3 +85,18 @@ def test_per_series_flags_stay_within_their_series(spark):
         F.avg(F.col("is_anomaly").cast("double")).alias("share")
     ).collect()
     assert all(abs(r.share - 0.05) < 0.01 for r in per)
+
+
+def test_forecast_has_no_step_between_volumes():
+    means = np.array([49.9, 50.1, 499.0, 501.0])
+    point, lower, upper = count_forecast(means, means * 0.8, 0.8)
+    assert abs(point[1] / point[0] - 1) <= 0.03 and abs(point[3] / point[2] - 1) <= 0.01
+    assert (lower <= point).all() and (point <= upper).all()
+
+
+def test_holidays_cover_every_year_of_the_forecasts():
+    from dateutil.easter import easter as expected
+
+    assert [easter(year) for year in range(1900, 2200)] == [expected(year) for year in range(1900, 2200)]
+    days = set(holidays_of([2017, 2018]))
+    assert {("Black Friday", "2017-11-24"), ("Black Friday", "2018-11-23"), ("Carnaval", "2018-02-12"), ("Natal", "2018-12-25")} <= days
