@@ -33,6 +33,13 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread(work: DataFrame, rows_per_task: int, *by: str) -> DataFrame:
+    """Deal out rows that each stand for much work, by columns ``by``, to as many tasks as their number
+    asks for. Judged by their own few bytes, Spark would put them all into one."""
+    listed = saved(work, "work")
+    return listed.repartition(max(1, -(-listed.count() // rows_per_task)), *by)
+
+
 def numbered(df: DataFrame, group: str, into: str) -> DataFrame:
     """Add a number to each row: 0, 1, 2, ... without gaps within each value of ``group``.
 

@@ -17,7 +17,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import saved
+from marketlens.llm.tables import saved, spread
 
 BLOCK_TOKENS = 1 << 22
 
@@ -81,7 +81,7 @@ def count_tokens(files: DataFrame, separator: int = 50256, block_tokens: int = B
                 )
 
     places = files.select("file").distinct().mapInArrow(blocks, "file string, start long, size long")
-    found = saved(places.repartition("file", "start").mapInArrow(search, "file string, start long, ends array<long>"), "separators")
+    found = saved(spread(places, 4, "file", "start").mapInArrow(search, "file string, start long, ends array<long>"), "separators")
     before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     carried = found.select("file", "start", F.size("ends").alias("n"), F.array_max("ends").alias("last")).select(
         "file", "start", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"), F.coalesce(F.max("last").over(before), F.lit(-1)).alias("previous")

@@ -19,7 +19,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import saved
+from marketlens.llm.tables import saved, spread
 
 FRAME_BYTES = 1 << 20
 SKIPPED_FRAME, SEEK_TABLE = 0x184D2A5E, 0x8F92EAB1
@@ -201,7 +201,8 @@ def read_archives(bundles: DataFrame, payloads: bool = True) -> DataFrame:
     def list_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for uri in batch.column("bundle").to_pylist():
-                starts, sizes = zip(*frames_of(uri)) if frames_of(uri) else ((), ())
+                frames = frames_of(uri)
+                starts, sizes = [start for start, _ in frames], [size for _, size in frames]
                 yield pa.RecordBatch.from_pydict({"bundle": [uri] * len(starts), "start": pa.array(starts, pa.int64()), "size": pa.array(sizes, pa.int64())})
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,4 +221,4 @@ def read_archives(bundles: DataFrame, payloads: bool = True) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(records, schema)
 
     frames = bundles.select("bundle").distinct().mapInArrow(list_frames, "bundle string, start long, size long")
-    return frames.repartition("bundle", "start").mapInArrow(read, RECORDS)
+    return spread(frames, 32, "bundle", "start").mapInArrow(read, RECORDS)
