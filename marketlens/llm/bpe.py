@@ -14,8 +14,11 @@ from __future__ import annotations
 import json
 import unicodedata
 from array import array
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,8 +27,11 @@ from pyspark.sql import types as T
 #: How byte-level BPE vocabularies cut a text into pieces; merges never cross a piece.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Words (and pairs of tokens) that a Python worker remembers before it starts afresh.
-REMEMBERED = 600_000
+#: Words (and pairs of tokens) that a Python worker collects before it forgets those not seen since
+#: it last did so.
+REMEMBERED = 300_000
+#: Bytes of text whose different words are encoded together.
+PART_BYTES = 1 << 25
 NEVER = 1 << 60
 
 
@@ -53,6 +59,7 @@ class BytePairVocabulary:
             self.bytes_of[i] = bytes(byte_of[c] for c in token)
         for token, i in self.special.items():
             self.bytes_of[i] = token.encode()
+        self._byte_runs = _Runs(self.bytes_of, np.uint8)
         self._size = size
         self._rank_of_pair: dict[int, int] = {}
         #: For each token, the tokens that stood at its right (left) edge while it was merged,
@@ -83,7 +90,6 @@ class BytePairVocabulary:
         self._splitter = None
         self._spec = spec
         self._ids_of_piece = _Remembered(self._encode_piece)
-        self._ids_of_word = _Remembered(self._encode_word)
 
     @staticmethod
     def _joined(merge) -> str:
@@ -140,16 +146,16 @@ class BytePairVocabulary:
     def _encode_pieces(self, text: str) -> bytes:
         return b"".join(map(self._ids_of_piece.__getitem__, self._split(text)))
 
-    def _encode_word(self, word: str) -> bytes:
-        """Ids of a word and the space before it."""
-        return self._ids_of_piece[" " + word] if word.isalpha() else self._encode_pieces(" " + word)
-
-    def _encode_plain(self, text: str) -> bytes:
-        """Where single spaces part the words, each word's ids depend on that word alone."""
-        if self._two_spaces.search(text) or text[-1:].isspace():
-            return self._encode_pieces(text)
-        first, *words = text.split(" ")
-        return self._encode_pieces(first) + b"".join(map(self._ids_of_word.__getitem__, words))
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word and a space before it. Words hold no spaces."""
+        mixed = "".join(f" {word}" for word in words if word and not word.isalpha())
+        found: list[list[bytes]] = []
+        for piece in self._split(mixed):
+            if piece[0] == " ":
+                found.append([])
+            found[-1].append(self._ids_of_piece[piece])
+        others = map(b"".join, found)
+        return [self._ids_of_piece[" " + word] if word.isalpha() else next(others) if word else b"" for word in words]
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text as packed 32-bit integers; a null text has none. The vocabulary's special
@@ -157,34 +163,78 @@ class BytePairVocabulary:
         if not text:
             return b""
         if self._specials is None or not any(s in text for s in self.special):
-            return self._encode_plain(text)
+            return self._encode_pieces(text)
         return b"".join(
-            array("i", [self.special[part]]).tobytes() if part in self.special else self._encode_plain(part)
+            array("i", [self.special[part]]).tobytes() if part in self.special else self._encode_pieces(part)
             for part in self._specials.split(text)
             if part
         )
 
-    def decode(self, ids: list[int]) -> str:
+    def _has_plain_words(self, text: str) -> bool:
+        """Whether single spaces part the words, so that each word's ids depend on that word alone."""
+        return not (text[-1:].isspace() or self._two_spaces.search(text) or any(s in text for s in self.special))
+
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """What :meth:`encode` returns for each text, with each different word encoded once."""
+        plain = pa.array([text.is_valid and self._has_plain_words(text.as_py()) for text in texts], pa.bool_())
+        words = pc.split_pattern(pc.if_else(plain, texts, ""), " ")
+        coded = words.values.dictionary_encode()
+        different, codes, ends = coded.dictionary.to_pylist(), coded.indices.to_numpy(), words.offsets.to_numpy()
+        runs = _Runs(self._encode_words(different), np.int32)
+        return [
+            self._encode_pieces(different[codes[start]]) + runs.joined(codes[start + 1 : end]).tobytes() if is_plain else self.encode(text.as_py())
+            for text, is_plain, start, end in zip(texts, plain.to_pylist(), ends, ends[1:])
+        ]
+
+    def decode(self, ids: np.ndarray) -> str:
         """Text of the ids; bytes that aren't UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+        return self._byte_runs.joined(ids).tobytes().decode("utf-8", "replace")
+
+
+class _Runs:
+    """Runs of values in one array, to be joined in any order."""
+
+    def __init__(self, runs: list[bytes], kind: type):
+        self._values = np.frombuffer(b"".join(runs), kind)
+        self._lengths = np.fromiter(map(len, runs), np.int64, len(runs)) // np.dtype(kind).itemsize
+        self._starts = np.cumsum(self._lengths) - self._lengths
+
+    def joined(self, picks: np.ndarray) -> np.ndarray:
+        lengths = self._lengths[picks]
+        at = np.repeat(self._starts[picks] - (np.cumsum(lengths) - lengths), lengths)
+        at += np.arange(len(at))
+        return self._values[at]
 
 
 class _Remembered(dict):
-    """Values by key, computed when first asked for; emptied when full. Long texts aren't kept."""
+    """Values by key, computed when first asked for. When full, all become the older ones, of which
+    those asked for again return. Long texts aren't kept."""
 
     def __init__(self, compute):
         super().__init__()
         self._compute = compute
+        self._older = {}
 
     def __missing__(self, key):
-        value = self._compute(key)
+        value = self._older.get(key)
+        if value is None:
+            value = self._compute(key)
         if isinstance(key, int) or len(key) <= 64:
             if len(self) >= REMEMBERED:
+                self._older = dict(self)
                 self.clear()
             self[key] = value
         return value
 
 
+def _parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive slices of about ``PART_BYTES`` of text, which bounds the memory for their words."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    edges = np.flatnonzero(np.diff(np.cumsum(sizes) // PART_BYTES, prepend=-1)).tolist()
+    for start, end in zip(edges, [*edges[1:], len(texts)]):
+        yield texts.slice(start, end - start)
+
+
 _LOADED: dict[int, BytePairVocabulary] = {}
 
 
@@ -214,7 +264,7 @@ class BytePairCodec:
         @F.arrow_udf(T.ArrayType(T.IntegerType(), False))
         def ids_of(texts: pa.Array) -> pa.Array:
             vocabulary = _loaded(spec.value)
-            packed = [vocabulary.encode(text.as_py()) for text in texts]
+            packed = [ids for part in _parts(texts) for ids in vocabulary.encode_all(part)]
             ends = array("i", [0])
             for ids in packed:
                 ends.append(ends[-1] + len(ids) // 4)
@@ -230,6 +280,6 @@ class BytePairCodec:
         @F.arrow_udf(T.StringType())
         def text_of(arrays: pa.Array) -> pa.Array:
             vocabulary = _loaded(spec.value)
-            return pa.array([vocabulary.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in arrays], pa.string())
+            return pa.array([vocabulary.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in arrays], pa.string())
 
         return text_of(ids)

@@ -6,6 +6,7 @@ from array import array
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,10 +40,11 @@ def test_encoding_equals_the_tokenizers_library(vocabulary_path):
     parts = ["a", "the", " ", "  ", "\n", "'s", "é", "1", "!!", "<|endoftext|>", "中", "\U0001f600", "\x1c", "Ᲊ", "ing", ".", "\xa0"]
     texts = ODD[1:] + ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(3000)]
     texts += ["".join(draw.choices("aehinrst", k=draw.randint(1, 60))) for _ in range(2000)] + ["a" * 5000]
-    for text in texts:
+    for text, together in zip(texts, ours.encode_all(pa.array(texts)), strict=True):
         ids = theirs.encode(text, add_special_tokens=False).ids
         assert list(array("i", ours.encode(text))) == ids, text
-        assert ours.decode(ids) == theirs.decode(ids, skip_special_tokens=False)
+        assert together == ours.encode(text), text
+        assert ours.decode(np.array(ids, np.int32)) == theirs.decode(ids, skip_special_tokens=False)
 
 
 def test_encoded_columns_round_trip(spark, vocabulary_path):
