@@ -70,19 +70,27 @@ def supply_demand_gap(t: Tables, high: float = 2.0, low: float = 0.5) -> DataFra
         F.sum("paid").alias("demand_revenue_raw"),
     )
     items = t.order_items_distinct(keep_null_orders=True).select("order_id", "seller_id", "price", "freight_value")
-    supply_rows = items.join(t.sellers.select("seller_id", "seller_state"), "seller_id")
-    per_seller = supply_rows.groupBy("seller_state", "seller_id").agg(
-        F.sum(F.col("price") + F.col("freight_value")).alias("gross")
-    )
-    sellers = per_seller.groupBy("seller_state").agg(
+    # Items are summed per seller, and orders counted per set of sellers, before sellers are joined, so
+    # a seller with a large share of all items is a few rows in the join.
+    states = t.sellers.select("seller_id", "seller_state")
+    per_seller = items.groupBy("seller_id").agg(F.sum(F.col("price") + F.col("freight_value")).alias("gross"))
+    sellers = per_seller.join(states, "seller_id").groupBy("seller_state").agg(
         F.count(F.lit(1)).alias("local_sellers"), F.sum("gross").alias("supply_revenue_raw")
     )
+    seller_sets = (
+        items.where(F.col("order_id").isNotNull() & F.col("seller_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_set("seller_id")).alias("seller_set"))
+        .groupBy("seller_set")
+        .agg(F.count(F.lit(1)).alias("set_orders"))
+    )
     orders = (
-        supply_rows.where(F.col("order_id").isNotNull())
-        .select("seller_state", "order_id")
+        seller_sets.select("seller_set", "set_orders", F.explode("seller_set").alias("seller_id"))
+        .join(states, "seller_id")
+        .select("seller_state", "seller_set", "set_orders")
         .distinct()
         .groupBy("seller_state")
-        .agg(F.count(F.lit(1)).alias("locally_fulfilled_orders"))
+        .agg(F.sum("set_orders").alias("locally_fulfilled_orders"))
     )
     supply = sellers.join(orders, sellers["seller_state"].eqNullSafe(orders["seller_state"]), "left").drop(
         orders["seller_state"]
