@@ -20,15 +20,23 @@ PRICE_BANDS: tuple[tuple[str, float | None], ...] = (
 FULFILLMENT_STATUSES = ("delivered", "shipped", "invoiced")
 
 
-def _item_rows(t: Tables, orders: DataFrame | None = None) -> DataFrame:
-    """Distinct items joined (inner) to products with a category and, if given, to ``orders``.
+def _items(t: Tables, orders: DataFrame | None = None) -> DataFrame:
+    """Distinct items, joined (inner) to ``orders`` if given.
 
     Without ``orders`` every distinct item counts, including those with no order id.
     """
     items = t.order_items_distinct(keep_null_orders=orders is None).select("order_id", "product_id", "seller_id", "price", "freight_value")
-    if orders is not None:
-        items = items.join(orders, "order_id")
-    return items.join(categorized_products(t).select("product_id", "category"), "product_id")
+    return items if orders is None else items.join(orders, "order_id")
+
+
+def _with_category(t: Tables, rows: DataFrame) -> DataFrame:
+    """Join (inner) rows with a ``product_id`` to the products that have a category."""
+    return rows.join(categorized_products(t).select("product_id", "category"), "product_id")
+
+
+def _item_rows(t: Tables, orders: DataFrame | None = None) -> DataFrame:
+    """The items of :func:`_items` whose product has a category."""
+    return _with_category(t, _items(t, orders))
 
 
 def _money(c):
@@ -45,7 +53,9 @@ def top_categories(t: Tables, n: int = 20) -> DataFrame:
     price, freight = F.col("price"), F.col("freight_value")
     # Three distinct counts would make Spark expand every item row four times before the
     # shuffle; instead orders are counted from a (category, order) pre-aggregate and
-    # products and sellers from narrow (category, id) distincts.
+    # sellers from narrow (category, id) distincts. Products are made distinct before their
+    # categories are joined: a distinct after it would reuse the join's partitioning, and
+    # adaptive execution could then not split a large product's partition.
     per_order = rows.groupBy("category", "order_id").agg(
         F.sum(price).alias("product_revenue"),
         F.sum(freight).alias("freight_revenue"),
@@ -66,13 +76,12 @@ def top_categories(t: Tables, n: int = 20) -> DataFrame:
         F.max("max_price").alias("max_price"),
     )
 
-    def distinct_count(col: str, name: str) -> DataFrame:
-        pairs = rows.where(F.col(col).isNotNull()).select("category", col).distinct()
-        return pairs.groupBy("category").agg(F.count(F.lit(1)).alias(name))
+    products = _with_category(t, _items(t, orders).select("product_id").distinct())
+    sellers = rows.where(F.col("seller_id").isNotNull()).select("category", "seller_id").distinct()
 
     agg = (
-        sums.join(distinct_count("product_id", "unique_products"), "category", "left")
-        .join(distinct_count("seller_id", "seller_count"), "category", "left")
+        sums.join(products.groupBy("category").agg(F.count(F.lit(1)).alias("unique_products")), "category", "left")
+        .join(sellers.groupBy("category").agg(F.count(F.lit(1)).alias("seller_count")), "category", "left")
         .fillna(0, subset=["unique_products", "seller_count"])
     )
     total = F.sum("gross").over(Window.partitionBy())
