@@ -109,6 +109,27 @@ def test_daily_counts_stream_matches_batch(spark, scratch, data_root):
     assert not diff_rows(rows_of_spark(got), rows_of_spark(expected))
 
 
+def test_daily_counts_stream_takes_late_rows_and_copies_over_batches_and_a_restart(spark, scratch, data_root):
+    orders = spark.read.parquet(os.path.join(data_root, "odd", "purchase_orders.parquet"))
+    is_recent = F.col("order_purchase_timestamp") >= F.lit("2018-03-01").cast("timestamp_ntz")
+    recent, late = orders.where(is_recent), orders.where(~is_recent)
+    src, target, ck = (os.path.join(scratch, name) for name in ("incoming", "counts", "ck"))
+
+    def arrive(part, rows):
+        rows.coalesce(1).write.parquet(os.path.join(src, part))
+
+    def counted():
+        daily_counts.stream_daily_counts(spark, src + "/*", target, ck, max_files_per_trigger=1)
+        return rows_of_spark(daily_counts.current_counts(spark, target))
+
+    arrive("part1", recent)
+    arrive("part2", recent)  # every row is sent again in a batch of its own
+    assert recent.count() and late.count()
+    assert not diff_rows(counted(), rows_of_spark(daily_counts.daily_status_counts(recent)))
+    arrive("part3", late.union(recent))
+    assert not diff_rows(counted(), rows_of_spark(daily_counts.daily_status_counts(recent.union(late))))
+
+
 def test_refresh_stops_before_writing_when_an_input_is_missing(spark, scratch, data_root):
     t = read_tables(spark, os.path.join(data_root, "sf0.001"))
     src = os.path.join(scratch, "src")
