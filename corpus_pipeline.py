@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.packing import packed
+from marketlens.llm.packing import packed_texts
 from marketlens.llm.passages import remove_repeated_passages
 from marketlens.llm.quality import quality_score, train_quality_model
 from marketlens.llm.simhash import near_duplicates
@@ -39,9 +39,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sequences of UTF-8 bytes in length buckets and batches, with the documents' other columns."""
-    lengths = docs.withColumn("length", F.octet_length("text")).drop("text")
-    return packed(lengths, F.col("length")).drop("length")
+    """Sequences of UTF-8 bytes in length buckets and batches, each with its stretch of the text as
+    binary ``text`` and the document's other columns."""
+    return packed_texts(docs)
 
 
 STAGES = [

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import numbered
+from marketlens.llm.tables import numbered, saved
 
 
 def bucket_lengths(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
@@ -65,3 +65,24 @@ def packed(
     per_batch = F.floor(F.lit(batch_tokens) / F.col("bucket_tokens"))
     batch, place = F.floor(F.col("__at") / per_batch).cast("long"), (F.col("__at") % per_batch).cast("int")
     return rows.withColumn("batch", batch).withColumn("place", place).drop("__at")
+
+
+def packed_texts(docs: DataFrame, text: str = "text", max_length: int = 8192, **limits: int) -> DataFrame:
+    """``docs`` as sequences of UTF-8 bytes, see :func:`packed`, each with its own stretch of the text.
+
+    Column ``text`` becomes binary, as a stretch may end inside a character. A document's stretches
+    in the order of ``sequence`` are its whole text. A null text stays null.
+    """
+    size = F.coalesce(F.octet_length(text), F.lit(0))
+    starts = F.sequence(F.lit(0), F.greatest(F.ceil(size / max_length) - 1, F.lit(0)).cast("int"))
+    # The outer transform turns the text into bytes once, not once for each stretch.
+    stretches = F.flatten(
+        F.transform(F.array(F.col(text).cast("binary")), lambda data: F.transform(starts, lambda i: F.substring(data, i * max_length + 1, F.lit(max_length))))
+    )
+    # Ids of documents may be missing or repeat, so rows get a key of their own, written before it is used.
+    cut = docs.withColumns({"__doc": F.monotonically_increasing_id(), "__length": size, "__stretches": stretches}).drop(text)
+    cut = saved(cut, "stretches")
+    rows = packed(cut.drop("__stretches"), F.col("__length"), max_length, **limits).drop("__length")
+    own = cut.select("__doc", F.posexplode("__stretches").alias("sequence", text))
+    added = [c for c in rows.columns if c not in docs.columns and c != "__doc"]
+    return rows.join(own, ["__doc", "sequence"]).select(*docs.columns, *added)

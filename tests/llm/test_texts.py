@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import pack_sequences
 from marketlens.llm.bpe import BytePairCodec, BytePairVocabulary
 from marketlens.llm.packing import bucket_lengths, packed
 from marketlens.llm.passages import remove_repeated_passages
@@ -177,7 +178,22 @@ def test_packing_keeps_every_token_within_the_budget(spark):
     assert (full.groupby(["bucket_tokens", "batch"]).bucket_tokens.sum() <= 256).all()
 
 
+def test_packed_sequences_hold_the_whole_text(spark):
+    texts = [*ODD, "x" * 8192, "x" * 8193, "a" + "é\U0001f600" * 9000]
+    docs = _docs(spark, texts).withColumn("batch", F.lit("clashes"))
+    docs = docs.union(docs.filter("doc_id = 10").withColumn("doc_id", F.lit(None).cast("long")))
+    docs = docs.union(docs.filter("doc_id = 9"))  # ids may be missing or repeat
+    found = pack_sequences(spark, docs, "").toPandas()
+    assert all(n == len(t or b"") for n, t in zip(found.n_tokens, found.text)) and found.n_tokens.max() == 8192
+    assert sorted(found[found.doc_id == 9].sequence) == [0, 0, 1, 1]
+    for i, text in [*enumerate(texts), (None, texts[10])]:
+        own = found[found.doc_id.isna() if i is None else found.doc_id == i].drop_duplicates("sequence").sort_values("sequence")
+        assert (own.text.iloc[0] is None) if text is None else b"".join(own.text) == text.encode()
+    full = found[found.n_tokens > 0]
+    assert not full.duplicated(["bucket_tokens", "batch", "place"]).any()
+
+
 def test_empty_tables(spark):
     empty = _docs(spark, ["x"]).limit(0)
     assert near_duplicates(empty).count() == remove_repeated_passages(empty).count() == 0
-    assert packed(empty, F.length("text")).count() == 0
+    assert packed(empty, F.length("text")).count() == pack_sequences(spark, empty, "").count() == 0
