@@ -14,7 +14,7 @@ from marketlens.llm.passages import remove_repeated_passages
 from marketlens.llm.quality import quality_score, train_quality_model
 from marketlens.llm.sharding import with_shards
 from marketlens.llm.simhash import near_duplicates
-from marketlens.llm.tables import numbered, working_folder
+from marketlens.llm.tables import numbered, saved, working_folder
 from marketlens.llm.token_files import count_tokens, write_token_files
 from marketlens.llm.vector_duplicates import vector_near_duplicates
 from marketlens.llm.warc import read_archives, write_archives
@@ -114,7 +114,8 @@ def remove_repeated_document_passages(spark: SparkSession, data_dir: str) -> Dat
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(kept), 256).alias("kept_sha256"))
 
 
-def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as sequences of UTF-8 bytes in length buckets and token-budget batches."""
-    docs = _read(spark, data_dir, "documents").select("doc_id", F.octet_length("text").alias("length"))
-    return packed(docs, F.col("length")).drop("length")
+def pack_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """All documents as sequences of the vocabulary's tokens in length buckets and token-budget batches."""
+    codec = BytePairCodec(spark, _vocabulary(vocabulary))
+    docs = _read(spark, data_dir, "documents").select("doc_id", F.size(codec.encode(F.col("text"))).alias("length"))
+    return packed(saved(docs, "lengths"), F.col("length")).drop("length")

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import pack_sequences
+from marketlens.llm import jobs
 from marketlens.llm.bpe import BytePairCodec, BytePairVocabulary
 from marketlens.llm.packing import bucket_lengths, packed
 from marketlens.llm.passages import remove_repeated_passages
@@ -193,6 +194,16 @@ def test_packed_sequences_hold_the_whole_text(spark):
     assert not full.duplicated(["bucket_tokens", "batch", "place"]).any()
 
 
+def test_documents_are_packed_by_their_tokens(spark, scratch, vocabulary_path):
+    from tokenizers import Tokenizer
+
+    texts = [*ODD, "the house " * 5000]
+    _docs(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    found = jobs.pack_documents(spark, scratch, vocabulary_path).toPandas()
+    theirs = Tokenizer.from_file(vocabulary_path)
+    assert found.groupby("doc_id").n_tokens.sum().to_dict() == {i: len(theirs.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
+
+
 def test_empty_tables(spark):
     empty = _docs(spark, ["x"]).limit(0)
     assert near_duplicates(empty).count() == remove_repeated_passages(empty).count() == 0
