@@ -157,12 +157,13 @@ class BytePairVocabulary:
         others = map(b"".join, found)
         return [self._ids_of_piece[" " + word] if word.isalpha() else next(others) if word else b"" for word in words]
 
-    def encode(self, text: str | None) -> bytes:
+    def encode(self, text: str | None, special: bool = True) -> bytes:
         """Ids of a text as packed 32-bit integers; a null text has none. The vocabulary's special
-        tokens are recognised where a text spells them out."""
+        tokens are recognised where a text spells them out, or else, without ``special``, encoded
+        like any other text."""
         if not text:
             return b""
-        if self._specials is None or not any(s in text for s in self.special):
+        if not special or self._specials is None or not any(s in text for s in self.special):
             return self._encode_pieces(text)
         return b"".join(
             array("i", [self.special[part]]).tobytes() if part in self.special else self._encode_pieces(part)
@@ -174,7 +175,7 @@ class BytePairVocabulary:
         """Whether single spaces part the words, so that each word's ids depend on that word alone."""
         return not (text[-1:].isspace() or self._two_spaces.search(text) or any(s in text for s in self.special))
 
-    def encode_all(self, texts: pa.Array) -> list[bytes]:
+    def encode_all(self, texts: pa.Array, special: bool = True) -> list[bytes]:
         """What :meth:`encode` returns for each text, with each different word encoded once."""
         plain = pa.array([text.is_valid and self._has_plain_words(text.as_py()) for text in texts], pa.bool_())
         words = pc.split_pattern(pc.if_else(plain, texts, ""), " ")
@@ -182,7 +183,7 @@ class BytePairVocabulary:
         different, codes, ends = coded.dictionary.to_pylist(), coded.indices.to_numpy(), words.offsets.to_numpy()
         runs = _Runs(self._encode_words(different), np.int32)
         return [
-            self._encode_pieces(different[codes[start]]) + runs.joined(codes[start + 1 : end]).tobytes() if is_plain else self.encode(text.as_py())
+            self._encode_pieces(different[codes[start]]) + runs.joined(codes[start + 1 : end]).tobytes() if is_plain else self.encode(text.as_py(), special)
             for text, is_plain, start, end in zip(texts, plain.to_pylist(), ends, ends[1:])
         ]
 
@@ -257,14 +258,15 @@ class BytePairCodec:
         with open(vocabulary_path, encoding="utf-8") as file:
             self._spec = spark.sparkContext.broadcast(file.read())
 
-    def encode(self, text: Column) -> Column:
-        """``array<int>`` of the ids of a text; empty for a null or empty text."""
+    def encode(self, text: Column, special: bool = True) -> Column:
+        """``array<int>`` of the ids of a text; empty for a null or empty text. Without ``special``,
+        special tokens that a text spells out are encoded like any other text."""
         spec = self._spec
 
         @F.arrow_udf(T.ArrayType(T.IntegerType(), False))
         def ids_of(texts: pa.Array) -> pa.Array:
             vocabulary = _loaded(spec.value)
-            packed = [ids for part in _parts(texts) for ids in vocabulary.encode_all(part)]
+            packed = [ids for part in _parts(texts) for ids in vocabulary.encode_all(part, special)]
             ends = array("i", [0])
             for ids in packed:
                 ends.append(ends[-1] + len(ids) // 4)

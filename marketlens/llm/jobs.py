@@ -85,10 +85,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """Tokenize all documents into flat token files, then count each document's tokens in these."""
+    """Tokenize all documents into flat token files, then count each document's tokens in these.
+
+    Where a document spells out the separator, that is encoded like any other text. So every token
+    counts, and only the ends of documents are separators.
+    """
     codec = BytePairCodec(spark, _vocabulary(vocabulary))
-    ids = F.filter(codec.encode(F.col("text")), lambda i: i != SEPARATOR)  # a text may spell it out
-    docs = _read(spark, data_dir, "documents").select("doc_id", ids.alias("ids"))
+    docs = _read(spark, data_dir, "documents").select("doc_id", codec.encode(F.col("text"), special=False).alias("ids"))
     placed = write_token_files(docs, working_folder(spark, "tokens"), separator=SEPARATOR)
     return placed.join(count_tokens(placed, separator=SEPARATOR), ["file", "number"]).select("doc_id", "n_tokens")
 

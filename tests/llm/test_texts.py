@@ -1,5 +1,6 @@
 """Encoding, near-duplicates, repeated passages, quality, sharding and packing on small made-up texts."""
 
+import json
 import os
 import random
 from array import array
@@ -204,6 +205,17 @@ def test_documents_are_packed_by_their_tokens(spark, scratch, vocabulary_path):
     assert found.groupby("doc_id").n_tokens.sum().to_dict() == {i: len(theirs.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
 
 
+def test_a_spelled_out_separator_counts_as_text(spark, scratch, vocabulary_path):
+    from tokenizers import Tokenizer
+
+    texts = [*ODD, "<|endoftext|>", "a<|endoftext|><|endoftext|> b  c", "plain again"]
+    _docs(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r.n_tokens for r in jobs.count_document_tokens(spark, scratch, vocabulary_path).collect()}
+    with open(vocabulary_path, encoding="utf-8") as file:
+        theirs = Tokenizer.from_str(json.dumps(json.load(file) | {"added_tokens": []}))
+    assert found == {i: len(theirs.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
+
+
 def test_empty_tables(spark):
     empty = _docs(spark, ["x"]).limit(0)
     assert near_duplicates(empty).count() == remove_repeated_passages(empty).count() == 0
