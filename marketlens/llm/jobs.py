@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.bpe import BytePairCodec
+from marketlens.llm.infilling import fill_in_middle, restored
+from marketlens.llm.languages import predicted_language, train_language_model
 from marketlens.llm.neighbours import nearest_neighbours
 from marketlens.llm.packing import packed
 from marketlens.llm.passages import remove_repeated_passages
@@ -16,6 +18,7 @@ from marketlens.llm.sharding import with_shards
 from marketlens.llm.simhash import near_duplicates
 from marketlens.llm.tables import numbered, saved, working_folder
 from marketlens.llm.token_files import count_tokens, write_token_files
+from marketlens.llm.vector_codes import compressed_vectors
 from marketlens.llm.vector_duplicates import vector_near_duplicates
 from marketlens.llm.warc import read_archives, write_archives
 
@@ -122,3 +125,34 @@ def pack_documents(spark: SparkSession, data_dir: str, vocabulary: str | None =
     codec = BytePairCodec(spark, _vocabulary(vocabulary))
     docs = _read(spark, data_dir, "documents").select("doc_id", F.size(codec.encode(F.col("text"))).alias("length"))
     return packed(saved(docs, "lengths"), F.col("length")).drop("length")
+
+
+def rearrange_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut in three and rearranged for fill-in-the-middle training, as digests of the
+    rearranged text and of the text rebuilt from it."""
+    docs = fill_in_middle(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    return docs.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings as four-byte codes, with what the codes lose for each vector and each label."""
+    codes = compressed_vectors(_read(spark, data_dir, "embeddings"))
+    return codes.select("vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeliest language. The classifier learns from four fifths of the documents;
+    the rest, by checksum of ``doc_id``, is held out."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = train_language_model(docs.filter(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), predicted_language(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
