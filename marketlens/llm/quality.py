@@ -57,7 +57,10 @@ class QualityModel:
         self._random = random
 
     def fit(self, texts: list[str], classes: list[int], steps: int = 20_000, rate: float = 1.0) -> QualityModel:
-        """Stochastic gradient descent, one document a step, with a rate that falls to zero."""
+        """Stochastic gradient descent, one document a step, with a rate that falls to zero. Without
+        documents the model stays as it is and can't tell the classes apart."""
+        if not texts:
+            return self
         rows = []
         for text in texts:
             slots, counts = np.unique(features(text), return_counts=True)
@@ -104,7 +107,7 @@ def train_quality_model(
     """Fit the classifier on about ``sample_rows`` of the labelled documents, drawn by key.
 
     ``label`` is 0 or 1. Rows without label are left out, and so are keys with contradicting labels.
-    Without any labelled text all scores are 0.5.
+    Without any labelled text, also where no label belongs to a document, all scores are 0.5.
     """
     known = labels.filter(F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(key).agg(F.min(label).alias("class"), F.max(label).alias("other"))
     known = known.filter(F.col("class") == F.col("other")).drop("other")
