@@ -258,6 +258,12 @@ class BytePairCodec:
         with open(vocabulary_path, encoding="utf-8") as file:
             self._spec = spark.sparkContext.broadcast(file.read())
 
+    def packed(self, texts: pa.Array, special: bool = True) -> Iterator[bytes]:
+        """For code that already runs in a task: each text's ids as packed 32-bit integers."""
+        vocabulary = _loaded(self._spec.value)
+        for part in _parts(texts):
+            yield from vocabulary.encode_all(part, special)
+
     def encode(self, text: Column, special: bool = True) -> Column:
         """``array<int>`` of the ids of a text; empty for a null or empty text. Without ``special``,
         special tokens that a text spells out are encoded like any other text."""

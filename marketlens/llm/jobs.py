@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,8 +95,8 @@ def count_document_tokens(spark: SparkSession, data_dir: str, vocabulary: str |
     counts, and only the ends of documents are separators.
     """
     codec = BytePairCodec(spark, _vocabulary(vocabulary))
-    docs = _read(spark, data_dir, "documents").select("doc_id", codec.encode(F.col("text"), special=False).alias("ids"))
-    placed = write_token_files(docs, working_folder(spark, "tokens"), separator=SEPARATOR)
+    encode = partial(codec.packed, special=False)
+    placed = write_token_files(_read(spark, data_dir, "documents"), working_folder(spark, "tokens"), encode, separator=SEPARATOR)
     return placed.join(count_tokens(placed, separator=SEPARATOR), ["file", "number"]).select("doc_id", "n_tokens")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +22,17 @@ from marketlens.llm.tables import saved, spread
 BLOCK_TOKENS = 1 << 22
 
 
-def write_token_files(docs: DataFrame, folder: str, key: str = "doc_id", ids: str = "ids", separator: int = 50256) -> DataFrame:
-    """Write the ids of each row and a separator as unsigned 16-bit numbers, one file for each task.
+def write_token_files(
+    docs: DataFrame, folder: str, encode: Callable[[pa.Array], Iterable[bytes]], key: str = "doc_id", text: str = "text", separator: int = 50256
+) -> DataFrame:
+    """Write the token ids of each row and a separator as unsigned 16-bit numbers, one file for each
+    task.
 
-    Returns ``file, number, key``: which row is which document of which file. Only files named
-    there count; those of lost tasks aren't read. A null or empty list writes the separator alone.
-    Ids must be below 65,536 and must not hold the separator.
+    ``encode`` turns a column of texts into each text's ids as packed 32-bit integers. It runs where
+    the files are written, so that no ids pass between processes. Returns ``file, number, key``: which
+    row is which document of which file. Only files named there count; those of lost tasks aren't
+    read. A row without ids writes the separator alone. Ids must be below 65,536 and must not hold
+    the separator.
     """
     files, path = pafs.FileSystem.from_uri(folder)
     files.create_dir(path)
@@ -39,8 +44,8 @@ def write_token_files(docs: DataFrame, folder: str, key: str = "doc_id", ids: st
             if out is None and batch.num_rows:
                 files, path = pafs.FileSystem.from_uri(uri)
                 out = files.open_output_stream(path, compression=None)
-            for tokens in batch.column(1):
-                values = tokens.values.to_numpy() if tokens.is_valid else np.zeros(0, np.int32)
+            for packed in encode(batch.column(1)):
+                values = np.frombuffer(packed, np.int32)
                 if len(values) and (values.max() > 0xFFFF or (values == separator).any()):
                     raise ValueError("token ids must be below 65,536 and other than the separator")
                 out.write(np.append(values, separator).astype("<u2").tobytes())
@@ -50,7 +55,7 @@ def write_token_files(docs: DataFrame, folder: str, key: str = "doc_id", ids: st
         if out is not None:
             out.close()
 
-    return saved(docs.select(key, ids).mapInArrow(write, f"file string, number long, `{key}` {kind}"), "token-files")
+    return saved(docs.select(key, text).mapInArrow(write, f"file string, number long, `{key}` {kind}"), "token-files")
 
 
 def count_tokens(files: DataFrame, separator: int = 50256, block_tokens: int = BLOCK_TOKENS) -> DataFrame:

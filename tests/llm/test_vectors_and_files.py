@@ -97,7 +97,8 @@ def test_archives_give_back_every_page(spark, scratch):
 @pytest.mark.parametrize("block_tokens", [1, 3, 1 << 22])
 def test_token_counts_across_blocks(spark, scratch, block_tokens):
     counts = [0, 5, 1, 0, 0, 12, 3, 7]
-    docs = spark.createDataFrame([(i, list(range(n)) if n or i else None) for i, n in enumerate(counts)], "doc_id long, ids array<int>").repartition(2)
-    placed = write_token_files(docs, scratch, separator=99)
+    docs = spark.createDataFrame([(i, "x" * n if n or i else None) for i, n in enumerate(counts)], "doc_id long, text string").repartition(2)
+    encode = lambda texts: [np.arange(len(text.as_py() or ""), dtype=np.int32).tobytes() for text in texts]
+    placed = write_token_files(docs, scratch, encode, separator=99)
     found = placed.join(count_tokens(placed, separator=99, block_tokens=block_tokens), ["file", "number"])
     assert {r.doc_id: r.n_tokens for r in found.collect()} == dict(enumerate(counts))
