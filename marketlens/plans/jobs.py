@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import (
     anomaly,
+    backtest,
     categories,
     dashboards,
     delivery,
+    delivery_risk,
     forecast,
     fulfillment,
+    geography,
     marts,
+    orders,
     payments,
     quality,
     regional,
@@ -28,9 +32,9 @@ from marketlens.operators import (
     sellers,
     timeseries,
 )
-from marketlens.plans import pipeline
+from marketlens.plans import pipeline, quarantine
 from marketlens.sources import fs
-from marketlens.sources.store import TableStore
+from marketlens.sources.store import TableStore, written
 from marketlens.sources.tables import read_tables
 from marketlens.streaming import daily_counts, order_ingest
 
@@ -103,6 +107,10 @@ def invalid_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.invalid_amounts(_t(spark, data_dir))
 
 
+def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quarantine.quarantine_invalid_rows(_t(spark, data_dir), fs.run_dir(spark, "quarantine_invalid_rows"))
+
+
 def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.data_quality_audit(_t(spark, data_dir))
 
@@ -325,6 +333,16 @@ def forecast_all_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forecast_or_report(spark, timeseries.dense_daily_series(_daily(spark, data_dir), n=None))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    dense = written(timeseries.fill_daily_gaps(_daily(spark, data_dir), ["category"]), "daily-series")
+    return backtest.forecast_backtest(dense).orderBy("category", "cutoff_date")
+
+
+def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted model stays in the run's folder; see ``delivery_risk`` for scoring with one from before."""
+    return delivery_risk.late_delivery_risk(_t(spark, data_dir), os.path.join(fs.run_dir(spark, "late_delivery_risk"), "model"))
+
+
 def daily_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.anomaly_flags(timeseries.daily_totals(_daily(spark, data_dir)))
 
@@ -385,6 +403,30 @@ def late_dispatch_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.late_dispatch_by_seller(_t(spark, data_dir))
 
 
+def _zip_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(data_dir, "zip_prefixes.parquet"))
+
+
+def misplaced_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reads table ``zip_prefixes`` (one point for each zip code) beside the marketplace tables."""
+    return geography.misplaced_geolocation(_t(spark, data_dir), _zip_prefixes(spark, data_dir))
+
+
+def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table is published under its name, replacing an older version, and read back."""
+    store = TableStore(spark, os.path.join(fs.run_dir(spark, "order_facts"), "store"))
+    store.publish("order_facts", orders.order_table(_t(spark, data_dir)))
+    return store.read("order_facts")
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payments.payment_reconciliation(_t(spark, data_dir))
+
+
+def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.shipping_lanes(_t(spark, data_dir))
+
+
 def delay_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads table ``zip_prefixes`` (one point for each zip code) beside the marketplace tables."""
-    return delivery.delay_by_distance(_t(spark, data_dir), spark.read.parquet(os.path.join(data_dir, "zip_prefixes.parquet")))
+    return delivery.delay_by_distance(_t(spark, data_dir), _zip_prefixes(spark, data_dir))

@@ -111,3 +111,11 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared working folder."""
     return os.path.join(shared_dir(spark), "marketlens", job, uuid.uuid4().hex)
+
+
+def temporary_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder as from :func:`run_dir` that is deleted when the session ends."""
+    path = run_dir(spark, job)
+    fs, p = _fs(spark, path)
+    fs.deleteOnExit(p)
+    return path

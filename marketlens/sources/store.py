@@ -18,6 +18,14 @@ from marketlens.sources import fs
 POINTER = "_CURRENT"
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a temporary folder and read it back, for results that several later steps use:
+    they are computed once and have a known size. The folder goes when the session ends."""
+    path = os.path.join(fs.temporary_dir(df.sparkSession, job), "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

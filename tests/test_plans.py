@@ -9,9 +9,9 @@ from marketlens.plans import jobs
 
 MODEL_JOBS = {
     "demand_forecast", "forecast_all_categories", "daily_anomaly_flags", "anomaly_flags_by_category",
-    "anomaly_summary", "forecast_with_anomalies",
+    "anomaly_summary", "forecast_with_anomalies", "forecast_backtest",
 }
-SIDE_EFFECT_JOBS = {"publish_marts", "export_dashboard_files", "stream_order_ingest", "stream_daily_order_counts"}
+SIDE_EFFECT_JOBS = {"publish_marts", "export_dashboard_files", "stream_order_ingest", "stream_daily_order_counts", "quarantine_invalid_rows", "order_facts"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 
