@@ -173,23 +173,24 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
     id_ = ["__hash", "__size"]
     places = saved(docs.select(*of_text, F.explode(_anchors(F.col(text), window, seed)).alias("p")).select(*id_, "p.*"), "anchors")
 
-    reaches = places.groupBy("anchor", "reach").agg(
-        F.count("*").alias("n"), F.min(F.struct(*id_, "first", "windows")).alias("one")
-    )
-    whole = places.join(reaches.filter("n > 1").select("anchor", "reach"), ["anchor", "reach"])
-    whole = whole.select(*id_, "first", "windows")
-
-    several = reaches.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("anchor")
+    # What the joins below look up is written first. Spark then knows its size, and can deal out the
+    # places of one very common passage, or the copies of one text, to many tasks.
+    often = saved(places.groupBy("anchor").count().filter("count > 1").select("anchor"), "repeated-anchors")
+    places = saved(places.join(often, "anchor").select(places.columns), "shared-anchors")
+    reaches = saved(places.groupBy("anchor", "reach").agg(F.count("*").alias("n"), F.min(F.struct(*id_, "first", "windows")).alias("one")), "reaches")
+    whole = places.join(reaches.filter("n > 1").select("anchor", "reach"), ["anchor", "reach"]).select(*id_, "first", "windows")
+
+    several = saved(reaches.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("anchor"), "open-anchors")
     open_ = reaches.join(several, "anchor").select("one.*", "anchor", (F.col("n") > 1).alias("known"))
-    open_ = open_.groupBy(*id_).agg(F.collect_list(F.struct("first", "windows", "anchor", "known")).alias("__reaches"))
+    open_ = saved(open_.groupBy(*id_).agg(F.collect_list(F.struct("first", "windows", "anchor", "known")).alias("__reaches")), "open-reaches")
     texts = docs.select(F.col(text).alias("__text"), *of_text)
     windows = texts.join(open_, id_).select(*id_, F.explode(_open_windows(F.col("__text"), F.col("__reaches"), window)).alias("w"))
     windows = saved(windows.select(*id_, "w.*"), "windows")
     twice = windows.groupBy("anchor", "words").agg(F.sum(F.when(F.col("known"), 2).otherwise(1)).alias("n"))
-    single = windows.filter(~F.col("known")).join(twice.filter("n > 1").select("anchor", "words"), ["anchor", "words"])
-    single = single.select(*id_, "first", F.lit(1).alias("windows"))
+    twice = saved(twice.filter("n > 1").select("anchor", "words"), "repeated-windows")
+    single = windows.filter(~F.col("known")).join(twice, ["anchor", "words"]).select(*id_, "first", F.lit(1).alias("windows"))
 
-    ranges = whole.union(single).groupBy(*id_).agg(F.collect_set(F.struct("first", "windows")).alias("__ranges"))
+    ranges = saved(whole.union(single).groupBy(*id_).agg(F.collect_set(F.struct("first", "windows")).alias("__ranges")), "ranges")
 
     @F.arrow_udf(CUT)
     def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
