@@ -201,36 +201,84 @@ def fit_and_forecast(
     return out
 
 
-def _count_pmf(mu: float, var: float, kmax: int) -> np.ndarray:
-    """Poisson (or, when over-dispersed, negative binomial) probabilities of 0..kmax."""
-    k = np.arange(kmax + 1, dtype=float)
-    if var > mu * 1.05:
-        r = mu * mu / (var - mu)
-        p = r / (r + mu)
-        logp = r * np.log(p) + np.cumsum(np.concatenate([[0.0], np.log((k[1:] - 1 + r) / k[1:] * (1 - p))]))
-    else:
-        logp = -mu + np.cumsum(np.concatenate([[0.0], np.log(mu / k[1:])]))
-    pmf = np.exp(logp - logp.max())
-    return pmf / pmf.sum()
+#: Nodes and weights of Gauss-Legendre quadrature on [-1, 1].
+NODES, WEIGHTS = np.polynomial.legendre.leggauss(64)
+#: Counts spread at least as in a Poisson distribution, which is the limit for an excess of zero.
+LEAST_EXCESS = 1e-4
+
+
+def count_share(k: np.ndarray, mean: np.ndarray, r: np.ndarray) -> np.ndarray:
+    """Probability of at most ``k`` for negative binomial counts with a mean and dispersion ``r``.
+
+    That is the share of a Beta(r, k + 1) distribution below r / (r + mean). On the scale of log odds
+    its density is smooth with one peak; it is integrated on both sides of the point, over a
+    range that grows with its spread and tails. The work doesn't depend on the size of the numbers.
+    """
+    a, b = r[:, None], np.maximum(k, 0.0)[:, None] + 1.0
+    q, spread = a / (a + b), np.sqrt(1 / a + 1 / b)
+    point = np.arcsinh(np.log(b / mean[:, None]) / spread)
+    low, high = (side * np.arcsinh(9 + 40 / (rate * spread)) for side, rate in ((-1, a), (1, b)))
+
+    def mass(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        u = (start + end) / 2 + (end - start) / 2 * NODES
+        away = spread * np.sinh(u)  # log odds from the peak
+        near, close = np.clip(away, -1, 1), abs(away) < 1
+        left = np.where(close, np.log1p((1 - q) * np.expm1(-near)), np.logaddexp(np.log(q), np.log1p(-q) - away))
+        right = np.where(close, np.log1p(q * np.expm1(near)), np.logaddexp(np.log1p(-q), np.log(q) + away))
+        return (np.exp(-a * left - b * right) * np.cosh(u) * WEIGHTS).sum(1) * ((end - start) / 2)[:, 0]
+
+    point = np.clip(point, low, high)
+    below, above = mass(low, point), mass(point, high)
+    return np.where(k < 0, 0.0, below / (below + above))
+
+
+def _log_rising(x: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Logarithm of x (x + 1) ... (x + n - 1), by Stirling's series ten steps further on."""
+    y = x + 10
+    series = n * np.log(y + n) + (y - 0.5) * np.log1p(n / y) - n
+    series += (1 / (y + n) - 1 / y) / 12 - (1 / (y + n) ** 3 - 1 / y**3) / 360
+    return series + sum(np.log((x + i) / (x + n + i)) for i in range(10))
+
+
+def _first(holds, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """For each series the smallest whole number from ``low`` to ``high`` for which ``holds``, by bisection."""
+    while (low < high).any():
+        middle = np.floor((low + high) / 2)
+        held = holds(middle)
+        low, high = np.where(held | (low >= high), low, middle + 1), np.where(held & (low < high), middle, high)
+    return high
 
 
 def count_forecast(mean: np.ndarray, sd: np.ndarray, width: float):
     """Point forecast and interval from a count-valued predictive distribution.
 
-    The point is the predictive median (the value that minimises expected absolute
-    error) and the interval the shortest run of counts holding ``width`` of the
-    probability, at every volume.
+    The point is the predictive median (the value that minimises expected absolute error) and the
+    interval the shortest run of counts holding ``width`` of the probability. Both are found by
+    bisection, so a mean of ten million costs little more than one of ten.
     """
     point, lower, upper = np.zeros_like(mean), np.zeros_like(mean), np.zeros_like(mean)
-    for i, (mu, s) in enumerate(zip(mean, sd)):
-        if mu <= 1e-9:
-            continue
-        var = max(float(s) ** 2, float(mu))
-        pmf = _count_pmf(float(mu), var, int(mu + 12 * np.sqrt(var) + 20))
-        point[i] = np.searchsorted(np.cumsum(pmf), 0.5)
-        likeliest = np.argsort(-pmf, kind="stable")  # one run of counts, as there is one peak
-        held = likeliest[: np.searchsorted(np.cumsum(pmf[likeliest]), width) + 1]
-        lower[i], upper[i] = held.min(), held.max()
+    some = mean > 1e-9
+    if not some.any():
+        return point, lower, upper
+    mu = mean[some]
+    variance = np.maximum(sd[some] ** 2, mu * (1 + LEAST_EXCESS))
+    r, zero = mu**2 / (variance - mu), np.zeros_like(mu)
+    most = np.ceil(mu + 12 * np.sqrt(variance) + 20)
+
+    def start(length: np.ndarray) -> np.ndarray:
+        """Where the likeliest run of ``length`` more counts than one starts: the first count that is no
+        less likely than the one after the run."""
+        after = lambda low: _log_rising(r + low, length + 1) - _log_rising(low + 1, length + 1) - (length + 1) * np.log1p(r / mu)
+        return _first(lambda low: after(low) <= 1e-12, zero, np.ceil(mu) + 1)
+
+    def enough(length: np.ndarray) -> np.ndarray:
+        low = start(length)
+        return count_share(low + length, mu, r) - count_share(low - 1, mu, r) >= width
+
+    point[some] = _first(lambda k: count_share(k, mu, r) >= 0.5, zero, most)
+    length = _first(enough, zero, most)
+    lower[some] = start(length)
+    upper[some] = lower[some] + length
     return point, lower, upper
 
 

@@ -319,6 +319,7 @@ def anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _forecast_or_report(spark: SparkSession, dense: DataFrame) -> DataFrame:
     """The forecast of the dense series; when no series qualifies, an empty result and a warning."""
+    dense = written(dense, "daily-series")
     if dense.isEmpty():
         LOG.warning("no category series has enough history to forecast; nothing was forecast")
         return spark.createDataFrame([], forecast.FORECAST_SCHEMA)

@@ -100,3 +100,25 @@ def test_holidays_cover_every_year_of_the_forecasts():
     assert [easter(year) for year in range(1900, 2200)] == [expected(year) for year in range(1900, 2200)]
     days = set(holidays_of([2017, 2018]))
     assert {("Black Friday", "2017-11-24"), ("Black Friday", "2018-11-23"), ("Carnaval", "2018-02-12"), ("Natal", "2018-12-25")} <= days
+
+
+def _plain_count_forecast(mean, sd, width):
+    """Median and shortest interval from the probabilities of all counts, one by one."""
+    variance = max(sd * sd, mean * (1 + 1e-4))
+    r, k = mean * mean / (variance - mean), np.arange(int(mean + 40 * variance**0.5 + 200), dtype=float)
+    steps = np.log((k[1:] - 1 + r) / k[1:] * mean / (r + mean))
+    chances = np.exp(r * np.log(r / (r + mean)) + np.concatenate([[0.0], np.cumsum(steps)]))
+    likeliest = np.argsort(-chances, kind="stable")
+    held = likeliest[: np.searchsorted(np.cumsum(chances[likeliest]), width) + 1]
+    return np.searchsorted(np.cumsum(chances), 0.5), held.min(), held.max()
+
+
+def test_count_forecasts_equal_a_plain_version_and_scale():
+    draw = np.random.default_rng(1)
+    means = np.concatenate([draw.uniform(0.001, 3, 100), draw.uniform(3, 2000, 100)])
+    spreads = np.sqrt(means * draw.choice([0.5, 1, 1.3, 3, 20], len(means)))
+    found = np.stack(count_forecast(means, spreads, 0.8), 1)
+    assert [tuple(row) for row in found] == [_plain_count_forecast(m, s, 0.8) for m, s in zip(means, spreads)]
+    # At this volume counts are as good as normal.
+    (point,), (low,), (high,) = count_forecast(np.array([1e10]), np.array([1.5e5]), 0.8)
+    assert abs(point - 1e10) < 2 and abs(high - low - 2 * 1.28155 * 1.5e5) < 10
