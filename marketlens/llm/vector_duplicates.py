@@ -30,6 +30,11 @@ def same_cell(distance: float, width: float = WIDTH) -> float:
     return math.erf(r / math.sqrt(2)) - 2 / (math.sqrt(2 * math.pi) * r) * (1 - math.exp(-r * r / 2))
 
 
+def hashes_needed(rows: int) -> int:
+    """Hashes with which a vector meets about one unrelated (orthogonal) one of ``rows`` in a bucket."""
+    return max(1, math.ceil(math.log(max(rows, 1)) / -math.log(same_cell(math.sqrt(2)))))
+
+
 def tables_needed(min_cosine: float, hashes: int, missed: float) -> int:
     """Tables with which a pair at the least cosine shares no bucket with probability ``missed``."""
     together = same_cell(math.sqrt(2 - 2 * min_cosine)) ** hashes
@@ -80,7 +85,7 @@ def vector_near_duplicates(
     vector: str = "embedding",
     within: str | None = None,
     min_cosine: float = 0.98,
-    hashes: int = 12,
+    hashes: int | None = None,
     missed: float = 1e-4,
     block_rows: int = 1024,
     seed: int = 0,
@@ -89,17 +94,19 @@ def vector_near_duplicates(
     least ``min_cosine``, the smallest key reachable over such links, and whether that is its own.
 
     With ``within``, only rows with equal, non-null values of that column are compared. ``missed`` is
-    the chance to miss a pair exactly at ``min_cosine``; it falls fast above. More ``hashes`` keep
-    buckets of unrelated vectors small in larger tables. Large buckets are compared in blocks, and
-    only sums leave a block, so a group of copies makes no row for each pair. Vectors that can't be
-    compared (see ``comparable``) have no links. Keys must be unique.
+    the chance to miss a pair exactly at ``min_cosine``; it falls fast above. The number of ``hashes``
+    grows with the logarithm of the rows by default, so that buckets of unrelated vectors stay small
+    at every size. Large buckets are compared in blocks, and only sums leave a block, so a group of
+    copies makes no row for each pair. Vectors that can't be compared (see ``comparable``) have no
+    links. Keys must be unique.
     """
     rows = df.filter(F.col(key).isNotNull()) if within is None else df.filter(F.col(key).isNotNull() & F.col(within).isNotNull())
     sound = comparable(rows, vector)
-    first = sound.select(F.size(vector)).head()
+    length, n_rows = sound.agg(F.max(F.size(vector)), F.count("*")).first()
+    hashes = hashes or hashes_needed(n_rows)
     n_tables = tables_needed(min_cosine, hashes, missed)
     random = np.random.default_rng(seed)
-    directions = random.standard_normal((first[0] if first else 1, n_tables * hashes))
+    directions = random.standard_normal((length or 1, n_tables * hashes))
     offsets = random.uniform(0, WIDTH, n_tables * hashes)
     mixers = random.integers(1, 1 << 62, hashes) * 2 + 1
 
