@@ -150,13 +150,14 @@ def with_revisits(pages: DataFrame, key: str, payload: str, min_bytes: int = 100
     """Add ``payload_digest`` (SHA-256, hex), ``payload_bytes`` and ``refers_to``: of rows with equal
     payloads of at least ``min_bytes``, all refer to the smallest key, and its own row to nothing.
 
-    A null payload counts as empty. A null key refers to nothing and is never referred to.
+    A null payload counts as empty. A null key refers to nothing and is never referred to. The smallest
+    keys are written before their join, so that Spark can deal out the rows of one common payload.
     """
     data = F.coalesce(F.col(payload).cast("binary"), F.lit(b""))
     rows = pages.withColumns({"payload_digest": F.sha2(data, 256), "payload_bytes": F.octet_length(data).cast("long")})
     rows = rows.drop("refers_to")
     firsts = rows.filter(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest").agg(F.min(key).alias("__first"), F.count(key).alias("__n"))
-    rows = rows.join(firsts.filter("__n > 1").drop("__n"), "payload_digest", "left")
+    rows = rows.join(saved(firsts.filter("__n > 1").drop("__n"), "first-payloads"), "payload_digest", "left")
     return rows.withColumn("refers_to", F.when(F.col("__first") != F.col(key), F.col("__first"))).drop("__first")
 
 
