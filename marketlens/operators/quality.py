@@ -17,25 +17,57 @@ from marketlens.sources.schemas import TABLE_NAMES
 from marketlens.sources.tables import Tables
 
 
+NULLABLE_ORDER_TIMES = {
+    "null_purchase_ts": "order_purchase_timestamp",
+    "null_approved_at": "order_approved_at",
+    "null_carrier_date": "order_carrier_delivery_date",
+    "null_delivered_date": "order_delivered_customer_date",
+    "null_estimated_date": "order_estimated_delivery_date",
+}
+
+
+def _orders_by_status(t: Tables) -> DataFrame:
+    """Stored order rows per status with everything that the audits without a key count. A report
+    that uses some of it computes and reads only that."""
+    bought, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
+    return t.purchase_orders.groupBy("order_status").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        *[F.count_if(F.col(c).isNull()).alias(name) for name, c in NULLABLE_ORDER_TIMES.items()],
+        F.min(bought).alias("first"),
+        F.max(bought).alias("last"),
+        F.collect_set(F.trunc(F.to_date(bought), "month")).alias("months"),
+        F.count_if(delivered < bought).alias("impossible_deliveries"),
+        F.count_if(delivered < F.col("order_carrier_delivery_date")).alias("impossible_carrier_timing"),
+    )
+
+
+def _total(column: str) -> Column:
+    return F.coalesce(F.sum(column), F.lit(0)).cast("long")
+
+
+def _order_measures() -> dict[str, dict[str, Column]]:
+    """Audit -> measure -> aggregate over :func:`_orders_by_status`."""
+    missing = {name: _total(name) for name in NULLABLE_ORDER_TIMES}
+    total = _total("order_count")
+    return {
+        "order_null_profile": {"total_orders": total, **missing, "pct_undelivered": E.pct(missing["null_delivered_date"], total)},
+        "date_coverage": {
+            "earliest_order": F.to_date(F.min("first")),
+            "latest_order": F.to_date(F.max("last")),
+            "months_covered": F.size(F.array_distinct(F.flatten(F.collect_list("months")))).cast("long"),
+        },
+        "impossible_deliveries": {"impossible_deliveries": _total("impossible_deliveries")},
+        "impossible_carrier_timing": {"impossible_carrier_timing": _total("impossible_carrier_timing")},
+    }
+
+
+def _order_report(t: Tables, audit: str) -> DataFrame:
+    return _orders_by_status(t).agg(*[value.alias(name) for name, value in _order_measures()[audit].items()])
+
+
 def order_null_profile(t: Tables) -> DataFrame:
     """Missing lifecycle timestamps over all stored order rows."""
-    o = t.purchase_orders
-    cols = {
-        "null_purchase_ts": "order_purchase_timestamp",
-        "null_approved_at": "order_approved_at",
-        "null_carrier_date": "order_carrier_delivery_date",
-        "null_delivered_date": "order_delivered_customer_date",
-        "null_estimated_date": "order_estimated_delivery_date",
-    }
-    agg = o.agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        *[F.count_if(F.col(c).isNull()).alias(name) for name, c in cols.items()],
-    )
-    return agg.select(
-        F.col("total_orders").cast("long"),
-        *[F.col(name).cast("long") for name in cols],
-        E.pct(F.col("null_delivered_date"), F.col("total_orders")).alias("pct_undelivered"),
-    )
+    return _order_report(t, "order_null_profile")
 
 
 def product_null_profile(t: Tables) -> DataFrame:
@@ -70,56 +102,66 @@ def multi_review_orders(t: Tables, n: int = 10) -> DataFrame:
 
 def date_coverage(t: Tables) -> DataFrame:
     """First and last purchase date and the number of calendar months with purchases."""
-    ts = F.col("order_purchase_timestamp")
-    return t.purchase_orders.agg(
-        F.to_date(F.min(ts)).alias("earliest_order"),
-        F.to_date(F.max(ts)).alias("latest_order"),
-        F.count_distinct(F.trunc(F.to_date(ts), "month")).cast("long").alias("months_covered"),
-    )
+    return _order_report(t, "date_coverage")
 
 
 def impossible_deliveries(t: Tables) -> DataFrame:
     """Stored order rows delivered strictly before they were purchased."""
-    o = t.purchase_orders
-    return o.agg(
-        F.count_if(F.col("order_delivered_customer_date") < F.col("order_purchase_timestamp"))
-        .cast("long")
-        .alias("impossible_deliveries")
-    )
+    return _order_report(t, "impossible_deliveries")
 
 
 def impossible_carrier_timing(t: Tables) -> DataFrame:
     """Stored order rows delivered strictly before the carrier received them."""
-    o = t.purchase_orders
-    return o.agg(
-        F.count_if(F.col("order_delivered_customer_date") < F.col("order_carrier_delivery_date"))
-        .cast("long")
-        .alias("impossible_carrier_timing")
-    )
+    return _order_report(t, "impossible_carrier_timing")
 
 
-def _missing_reference(rows: DataFrame, key: str, target: DataFrame, target_key: str, name: str) -> DataFrame:
-    """Stored rows whose ``key`` is NULL or matches no ``target_key``.
+def _missing_references(t: Tables, references: dict[str, tuple[str, str, str, str]], count_nulls: bool) -> DataFrame:
+    """One row with a column for each reference ``name: (table, column, target, target_key)``: stored
+    rows whose value no row of the target has. Nulls count as missing with ``count_nulls``.
 
-    Rows are first counted per key (partial aggregation), so a key held by a third of
-    all rows reaches the anti join as one row.
+    Each table is read once for all its references, and each target once. Rows are first counted per
+    value (partial aggregation), so a value held by a third of all rows reaches the join as one row.
     """
-    per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    keys = target.select(F.col(target_key).alias(key)).where(F.col(key).isNotNull()).distinct()
-    missing = per_key.join(keys, key, "left_anti")
-    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias(name))
+    used, keys = [], {}
+    for table in dict.fromkeys(table for table, *_ in references.values()):
+        values = [
+            F.struct(F.lit(name).alias("name"), F.lit(target).alias("target"), F.col(column).alias("key"))
+            for name, (of, column, target, _) in references.items()
+            if of == table
+        ]
+        used.append(t.table(table).select(F.explode(F.array(*values)).alias("value")).select("value.*"))
+    for *_, target, key in references.values():
+        keys[target] = t.table(target).select(F.lit(target).alias("target"), F.col(key).alias("key")).where("key IS NOT NULL").distinct()
+    per_key = reduce(DataFrame.unionByName, used).groupBy("target", "key").agg(*[F.count_if(F.col("name") == name).alias(name) for name in references])
+    if not count_nulls:
+        per_key = per_key.where("key IS NOT NULL")
+    # An outer join, as Spark would move an anti join below the counting and the union.
+    known = reduce(DataFrame.unionByName, keys.values()).withColumn("known", F.lit(True))
+    missing = per_key.join(known, ["target", "key"], "left").where("known IS NULL")
+    return missing.agg(*[_total(name).alias(name) for name in references])
+
+
+ITEM_REFERENCES = {
+    "orphaned_items": ("order_items", "order_id", "purchase_orders", "order_id"),
+    "items_missing_product": ("order_items", "product_id", "products", "product_id"),
+    "items_missing_seller": ("order_items", "seller_id", "sellers", "seller_id"),
+}
+
+
+def _item_report(t: Tables, audit: str) -> DataFrame:
+    return _missing_references(t, {audit: ITEM_REFERENCES[audit]}, count_nulls=True)
 
 
 def orphaned_items(t: Tables) -> DataFrame:
-    return _missing_reference(t.order_items, "order_id", t.purchase_orders, "order_id", "orphaned_items")
+    return _item_report(t, "orphaned_items")
 
 
 def items_missing_product(t: Tables) -> DataFrame:
-    return _missing_reference(t.order_items, "product_id", t.products, "product_id", "items_missing_product")
+    return _item_report(t, "items_missing_product")
 
 
 def items_missing_seller(t: Tables) -> DataFrame:
-    return _missing_reference(t.order_items, "seller_id", t.sellers, "seller_id", "items_missing_seller")
+    return _item_report(t, "items_missing_seller")
 
 
 def status_distribution(t: Tables) -> DataFrame:
@@ -167,18 +209,11 @@ def invalid_amounts(t: Tables) -> DataFrame:
 
 # ---------------------------------------------------------------- all audits as one table
 
+# Audits with a scan of their own -> their group column. The others share one pass over a table.
 AUDITS = {
-    "order_null_profile": (order_null_profile, None),
     "product_null_profile": (product_null_profile, None),
     "duplicate_orders": (duplicate_orders, "order_id"),
     "multi_review_orders": (multi_review_orders, "order_id"),
-    "date_coverage": (date_coverage, None),
-    "impossible_deliveries": (impossible_deliveries, None),
-    "impossible_carrier_timing": (impossible_carrier_timing, None),
-    "orphaned_items": (orphaned_items, None),
-    "items_missing_product": (items_missing_product, None),
-    "items_missing_seller": (items_missing_seller, None),
-    "status_distribution": (status_distribution, "order_status"),
     "price_outliers": (price_outliers, None),
     "invalid_amounts": (invalid_amounts, None),
 }
@@ -205,10 +240,40 @@ def audit_cells(check_name: str, result: DataFrame, group: str | None) -> DataFr
     return exploded.select(F.lit(check_name).alias("check_name"), "cell.measure", "cell.value")
 
 
+def _cell(check: str, measure: str | Column, value: Column) -> Column:
+    measure = F.lit(measure) if isinstance(measure, str) else measure
+    return F.struct(F.lit(check).alias("check_name"), measure.alias("measure"), value.cast("double").alias("value"))
+
+
+def _order_cells(t: Tables) -> DataFrame:
+    """The cells of all audits over orders that need no key, from one pass over the orders."""
+    measures = [(audit, name, value) for audit, columns in _order_measures().items() for name, value in columns.items()]
+    row = _orders_by_status(t).agg(
+        *[value.alias(name) for _, name, value in measures], F.collect_list(F.struct("order_status", "order_count")).alias("statuses")
+    )
+    types = dict(row.dtypes)
+    cells = F.array(*[_cell(audit, name, _as_double(F.col(name), types[name])) for audit, name, _ in measures])
+
+    def of_status(s: Column) -> Column:
+        status = F.coalesce(s["order_status"], F.lit("null"))
+        return F.array(
+            _cell("status_distribution", F.concat(F.lit("order_count|"), status), s["order_count"]),
+            _cell("status_distribution", F.concat(F.lit("pct_of_total|"), status), E.pct(s["order_count"], F.col("total_orders"))),
+        )
+
+    return row.select(F.explode(F.concat(cells, F.flatten(F.transform("statuses", of_status)))).alias("cell")).select("cell.*")
+
+
+def _item_cells(t: Tables) -> DataFrame:
+    """The cells of all audits of items' references, from one pass over the items."""
+    row = _missing_references(t, ITEM_REFERENCES, count_nulls=True)
+    return row.select(F.explode(F.array(*[_cell(audit, audit, F.col(audit)) for audit in ITEM_REFERENCES])).alias("cell")).select("cell.*")
+
+
 def data_quality_audit(t: Tables) -> DataFrame:
     """All thirteen audits as one long table of cells."""
     parts = [audit_cells(name, fn(t), group) for name, (fn, group) in AUDITS.items()]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, [_order_cells(t), _item_cells(t), *parts])
 
 
 def row_counts(t: Tables) -> DataFrame:
@@ -245,46 +310,39 @@ FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
 )
 
 
-def _pk_violations(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
+def _broken_rows() -> dict[str, dict[str, Column]]:
+    """Table -> constraint -> condition that a row breaking it meets."""
+    score = F.col("review_score")
+    return {
+        "customers": {"nn_customers_customer_unique_id": F.col("customer_unique_id").isNull()},
+        "order_reviews": {"ck_order_reviews_review_score": score.isNotNull() & ~score.between(1, 5)},
+    }
+
+
+def _own_violations(df: DataFrame, table: str, key: tuple[str, ...], broken: dict[str, Column]) -> DataFrame:
+    """Violations of a table's key and of its row conditions, in one pass. Of a key, each row with a
+    null in it and each repetition counts."""
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
-    nulls = df.where(any_null).agg(F.count(F.lit(1)).alias("v"))
-    repeats = (
-        df.where(~any_null)
-        .groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .agg(F.sum(F.col("_n") - 1).alias("v"))
-    )
-    return nulls.unionByName(repeats).agg(F.coalesce(F.sum("v"), F.lit(0)).cast("long").alias("violations"))
+    groups = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), *[F.count_if(condition).alias(name) for name, condition in broken.items()])
+    groups = groups.withColumn(f"pk_{table}", F.when(any_null, F.col("n")).otherwise(F.col("n") - 1))
+    return groups.agg(*[_total(name).alias(name) for name in (f"pk_{table}", *broken)])
 
 
-def _fk_violations(df: DataFrame, column: str, target: DataFrame, target_key: str) -> DataFrame:
-    per_key = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    keys = target.select(F.col(target_key).alias(column)).where(F.col(column).isNotNull()).distinct()
-    missing = per_key.join(keys, column, "left_anti")
-    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations"))
+def _as_rows(row: DataFrame, tables: dict[str, str]) -> DataFrame:
+    """A row of one column for each constraint as one row for each."""
+    cells = [
+        F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"), F.col(name).alias("violations"))
+        for name, table in tables.items()
+    ]
+    return row.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
 
 
 def constraint_violations(t: Tables) -> DataFrame:
     """Violations per declared key, reference, not-null rule and score range (16 rows)."""
-    parts = []
+    parts, broken = [], _broken_rows()
     for table, key in PRIMARY_KEYS.items():
-        v = _pk_violations(t.table(table), key)
-        parts.append(v.select(F.lit(table).alias("table_name"), F.lit(f"pk_{table}").alias("constraint_name"), "violations"))
-    for table, column, target, target_key in FOREIGN_KEYS:
-        v = _fk_violations(t.table(table), column, t.table(target), target_key)
-        parts.append(
-            v.select(
-                F.lit(table).alias("table_name"), F.lit(f"fk_{table}_{column}").alias("constraint_name"), "violations"
-            )
-        )
-    nn = t.customers.agg(F.count_if(F.col("customer_unique_id").isNull()).cast("long").alias("violations"))
-    parts.append(
-        nn.select(F.lit("customers").alias("table_name"), F.lit("nn_customers_customer_unique_id").alias("constraint_name"), "violations")
-    )
-    score = F.col("review_score")
-    ck = t.order_reviews.agg(F.count_if(score.isNotNull() & ~score.between(1, 5)).cast("long").alias("violations"))
-    parts.append(
-        ck.select(F.lit("order_reviews").alias("table_name"), F.lit("ck_order_reviews_review_score").alias("constraint_name"), "violations")
-    )
+        own = _own_violations(t.table(table), table, key, broken.get(table, {}))
+        parts.append(_as_rows(own, dict.fromkeys(own.columns, table)))
+    references = {f"fk_{table}_{column}": (table, column, *target) for table, column, *target in FOREIGN_KEYS}
+    parts.append(_as_rows(_missing_references(t, references, count_nulls=False), {name: table for name, (table, *_) in references.items()}))
     return reduce(DataFrame.unionByName, parts)

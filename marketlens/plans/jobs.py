@@ -112,7 +112,10 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.data_quality_audit(_t(spark, data_dir))
+    """Each run keeps its results as a published table of its own."""
+    store = TableStore(spark, os.path.join(fs.run_dir(spark, "data_quality_audit"), "store"))
+    store.publish("data_quality_audit", quality.data_quality_audit(_t(spark, data_dir)))
+    return store.read("data_quality_audit")
 
 
 # ------------------------------------------------------------------ fulfilment

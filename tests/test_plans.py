@@ -5,13 +5,15 @@ import os
 
 import pytest
 
+from marketlens.operators import quality
 from marketlens.plans import jobs
+from marketlens.sources.tables import read_tables
 
 MODEL_JOBS = {
     "demand_forecast", "forecast_all_categories", "daily_anomaly_flags", "anomaly_flags_by_category",
     "anomaly_summary", "forecast_with_anomalies", "forecast_backtest",
 }
-SIDE_EFFECT_JOBS = {"publish_marts", "export_dashboard_files", "stream_order_ingest", "stream_daily_order_counts", "quarantine_invalid_rows", "order_facts"}
+SIDE_EFFECT_JOBS = {"publish_marts", "export_dashboard_files", "stream_order_ingest", "stream_daily_order_counts", "quarantine_invalid_rows", "order_facts", "data_quality_audit"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 
@@ -54,3 +56,15 @@ def test_models_use_one_python_stage(spark, sf):
     for name in ("demand_forecast", "anomaly_flags_by_category"):
         text = plan(getattr(jobs, name)(spark, sf))
         assert text.count("FlatMapGroupsInPandas") == 1, name
+
+
+def test_audits_share_their_scans(spark, sf):
+    def scans(df, table):
+        return sum("FileScan" in line and f"{table}.parquet" in line for line in plan(df).splitlines())
+
+    t = read_tables(spark, sf)
+    audits, constraints = quality.data_quality_audit(t), quality.constraint_violations(t)
+    assert 0 < scans(audits, "purchase_orders") <= 3
+    assert 0 < scans(audits, "order_items") <= 4
+    assert 0 < scans(constraints, "purchase_orders") <= 3
+    assert 0 < scans(constraints, "order_items") <= 2
