@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import (
+    addresses,
     anomaly,
+    backlog,
     backtest,
     categories,
     dashboards,
@@ -30,6 +32,7 @@ from marketlens.operators import (
     regional,
     reviews,
     sellers,
+    stock_classes,
     timeseries,
 )
 from marketlens.plans import pipeline, quarantine
@@ -434,3 +437,27 @@ def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads table ``zip_prefixes`` (one point for each zip code) beside the marketplace tables."""
     return delivery.delay_by_distance(_t(spark, data_dir), _zip_prefixes(spark, data_dir))
+
+
+def order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backlog.order_backlog(_t(spark, data_dir)).orderBy("day")
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock_classes.product_abc_classes(_t(spark, data_dir)).orderBy("revenue_rank")
+
+
+def review_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.review_words(_t(spark, data_dir))
+
+
+def clean_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes ``clean_customers`` and ``clean_sellers`` and returns the addresses of both."""
+    store = TableStore(spark, os.path.join(fs.run_dir(spark, "clean_addresses"), "store"))
+    parts = []
+    for table, rows in addresses.clean_addresses(_t(spark, data_dir)).items():
+        store.publish(f"clean_{table}", rows)
+        one = table.removesuffix("s")
+        columns = [F.col(f"{one}_{name}").alias(name) for name in ("id", *addresses.PLACE)]
+        parts.append(store.read(f"clean_{table}").select(F.lit(table).alias("table_name"), *columns))
+    return parts[0].unionByName(parts[1])
