@@ -28,6 +28,7 @@ from marketlens.operators import (
     marts,
     orders,
     payments,
+    promises,
     quality,
     regional,
     reviews,
@@ -461,3 +462,8 @@ def clean_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
         columns = [F.col(f"{one}_{name}").alias(name) for name in ("id", *addresses.PLACE)]
         parts.append(store.read(f"clean_{table}").select(F.lit(table).alias("table_name"), *columns))
     return parts[0].unionByName(parts[1])
+
+
+def promise_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was learned stays published in the run's folder, for ``promises.suggested_dates``."""
+    return promises.promise_dates(_t(spark, data_dir), TableStore(spark, os.path.join(fs.run_dir(spark, "promise_dates"), "store")))
