@@ -32,7 +32,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from marketlens.functions.lookups import FORECAST_HOLIDAYS, HOLIDAY_LOWER_WINDOW, HOLIDAY_UPPER_WINDOW, to_date
+from marketlens.functions.lookups import HOLIDAY_LOWER_WINDOW, HOLIDAY_UPPER_WINDOW, holidays_around, to_date
 from marketlens.operators.timeseries import DATE, by_series
 
 # The per-series kernels below run in Python workers; ship this module's code with
@@ -282,12 +282,13 @@ def count_forecast(mean: np.ndarray, sd: np.ndarray, width: float):
     return point, lower, upper
 
 
-def _series_kernel(holiday_map: dict[str, np.ndarray], settings: ForecastSettings, key: str):
+def _series_kernel(holidays: Sequence[tuple[str, str | dt.date]] | None, settings: ForecastSettings, key: str):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(DATE)
         dates = pd.to_datetime(pdf[DATE]).values.astype("datetime64[D]")
         y = pdf["daily_orders"].to_numpy(dtype=float)
-        fc = fit_and_forecast(dates, y, holiday_map, settings)
+        near = holidays_around(dates[0].item(), dates[-1].item()) if holidays is None else holidays
+        fc = fit_and_forecast(dates, y, holiday_map(near), settings)
         forecast = np.maximum(fc["yhat"].to_numpy(), 0.0)
         lower = np.minimum(np.maximum(fc["lower"].to_numpy(), 0.0), forecast)
         upper = np.maximum(np.maximum(fc["upper"].to_numpy(), 0.0), forecast)
@@ -319,7 +320,7 @@ def _series_kernel(holiday_map: dict[str, np.ndarray], settings: ForecastSetting
 
 
 def holiday_map(
-    holidays: Sequence[tuple[str, str | dt.date]] = FORECAST_HOLIDAYS,
+    holidays: Sequence[tuple[str, str | dt.date]],
     lower_window: int = HOLIDAY_LOWER_WINDOW,
     upper_window: int = HOLIDAY_UPPER_WINDOW,
 ) -> dict[str, np.ndarray]:
@@ -333,7 +334,7 @@ def holiday_map(
 
 def forecast_series(
     dense: DataFrame,
-    holidays: Sequence[tuple[str, str | dt.date]] = FORECAST_HOLIDAYS,
+    holidays: Sequence[tuple[str, str | dt.date]] | None = None,
     key: str = "category",
     settings: ForecastSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
@@ -341,15 +342,16 @@ def forecast_series(
 
     History rows copy the actual into the forecast and both bounds; future rows have
     a NULL actual and values clipped below at 0 and rounded half to even to 2 places.
-    ``holidays`` is a dated list of (name, day); each affects its day and the next.
+    ``holidays`` is a dated list of (name, day); each affects its day and the next. By default, they are
+    those of each series' own years.
     """
-    kernel = _series_kernel(holiday_map(holidays), settings, key)
+    kernel = _series_kernel(holidays, settings, key)
     return by_series(dense.select(key, DATE, "daily_orders"), [key]).groupBy(key).applyInPandas(kernel, FORECAST_SCHEMA)
 
 
 def demand_forecast(
     dense: DataFrame,
-    holidays: Sequence[tuple[str, str | dt.date]] = FORECAST_HOLIDAYS,
+    holidays: Sequence[tuple[str, str | dt.date]] | None = None,
     settings: ForecastSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Forecast output for the given dense series (history plus future rows), keyed by

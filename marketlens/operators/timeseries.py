@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.functions.lookups import FORECAST_HOLIDAYS, HOLIDAY_LOWER_WINDOW, HOLIDAY_UPPER_WINDOW, to_date
+from marketlens.functions.lookups import HOLIDAY_LOWER_WINDOW, HOLIDAY_UPPER_WINDOW, to_date
 
 DATE = "order_date"
 
@@ -112,7 +112,7 @@ def daily_totals(daily: DataFrame) -> DataFrame:
 
 def holidays_frame(
     spark: SparkSession,
-    holidays: Sequence[tuple[str, str | dt.date]] = FORECAST_HOLIDAYS,
+    holidays: Sequence[tuple[str, str | dt.date]],
     lower_window: int = HOLIDAY_LOWER_WINDOW,
     upper_window: int = HOLIDAY_UPPER_WINDOW,
 ) -> DataFrame:

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.lookups import holidays_around
 from marketlens.operators import (
     addresses,
     anomaly,
@@ -311,8 +312,9 @@ def dense_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holiday_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    dense = timeseries.dense_daily_series(_daily(spark, data_dir), n=5)
-    return timeseries.holiday_indicators(dense, timeseries.holidays_frame(spark))
+    dense = written(timeseries.dense_daily_series(_daily(spark, data_dir), n=5), "daily-series")
+    first, last = dense.agg(F.min("order_date"), F.max("order_date")).first()
+    return timeseries.holiday_indicators(dense, timeseries.holidays_frame(spark, holidays_around(first, last) if first else []))
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def test_forecast_beats_seasonal_naive_and_covers(spark):
     for seed in range(4):
         dates, y = _series(seed=seed)
         train, test = y[:-90], y[-90:]
-        out = forecast.fit_and_forecast(np.array(dates[:-90], dtype="datetime64[D]"), train, forecast.holiday_map())
+        out = forecast.fit_and_forecast(np.array(dates[:-90], dtype="datetime64[D]"), train, forecast.holiday_map(holidays_of(range(2016, 2020))))
         yhat, lo, hi = out["yhat"].to_numpy(), out["lower"].to_numpy(), out["upper"].to_numpy()
         assert (lo <= yhat).all() and (yhat <= hi).all()
         maes.append(np.mean(np.abs(yhat - test)))
@@ -102,6 +102,16 @@ def test_holidays_cover_every_year_of_the_forecasts():
     assert {("Black Friday", "2017-11-24"), ("Black Friday", "2018-11-23"), ("Carnaval", "2018-02-12"), ("Natal", "2018-12-25")} <= days
 
 
+def test_a_later_series_knows_its_own_holidays(spark):
+    # Made-up series of a later decade: four times the demand on and after each Black Friday.
+    days = np.arange("2030-01-01", "2033-11-01", dtype="datetime64[D]")
+    busy = forecast.holiday_map(holidays_of(range(2030, 2034)))["Black Friday"]
+    rows = [("c", day.item(), 400 if day in busy else 100) for day in days]
+    out = forecast.demand_forecast(spark.createDataFrame(rows, "category string, order_date date, daily_orders long")).where("is_forecast")
+    found = {np.datetime64(r.order_date): r.forecast for r in out.collect()}
+    assert found[np.datetime64("2033-11-25")] > 2 * found[np.datetime64("2033-11-18")]
+
+
 def _plain_count_forecast(mean, sd, width):
     """Median and shortest interval from the probabilities of all counts, one by one."""
     variance = max(sd * sd, mean * (1 + 1e-4))

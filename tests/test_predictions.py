@@ -10,6 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from builders import customer, item, make_tables, order, product, seller
+from marketlens.functions.lookups import holidays_of
 from marketlens.operators.backtest import forecast_backtest
 from marketlens.operators.delivery_risk import LATER, late_delivery_risk, late_risk, purchase_features
 from marketlens.operators.forecast import fit_and_forecast, holiday_map
@@ -36,7 +37,7 @@ def test_backtest_equals_a_plain_version(spark):
     for (name, cutoff), row in found.items():
         own = series[series.category == name]
         past, after = own[own.order_date <= cutoff], own[own.order_date > cutoff].daily_orders.to_numpy()[:90]
-        forecast = fit_and_forecast(past.order_date.to_numpy().astype("datetime64[D]"), past.daily_orders.to_numpy(float), holiday_map())
+        forecast = fit_and_forecast(past.order_date.to_numpy().astype("datetime64[D]"), past.daily_orders.to_numpy(float), holiday_map(holidays_of(range(2016, 2020))))
         naive = np.resize(past.daily_orders.to_numpy()[-7:], 90)
         assert row.actual_orders == after.sum()
         assert np.isclose(row.model_mae, abs(forecast.yhat.to_numpy().round(2) - after).mean())
