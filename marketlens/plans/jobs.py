@@ -34,6 +34,7 @@ from marketlens.operators import (
     regional,
     reviews,
     sellers,
+    sites,
     stock_classes,
     timeseries,
 )
@@ -422,6 +423,11 @@ def misplaced_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.misplaced_geolocation(_t(spark, data_dir), _zip_prefixes(spark, data_dir))
 
 
+def warehouse_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reads table ``zip_prefixes`` (one point for each zip code) beside the marketplace tables."""
+    return sites.warehouse_sites(_t(spark, data_dir), _zip_prefixes(spark, data_dir))
+
+
 def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table is published under its name, replacing an older version, and read back."""
     store = TableStore(spark, os.path.join(fs.run_dir(spark, "order_facts"), "store"))

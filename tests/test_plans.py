@@ -13,7 +13,7 @@ MODEL_JOBS = {
     "demand_forecast", "forecast_all_categories", "daily_anomaly_flags", "anomaly_flags_by_category",
     "anomaly_summary", "forecast_with_anomalies", "forecast_backtest",
 }
-SIDE_EFFECT_JOBS = {"publish_marts", "export_dashboard_files", "stream_order_ingest", "stream_daily_order_counts", "quarantine_invalid_rows", "order_facts", "data_quality_audit", "clean_addresses", "promise_dates"}
+SIDE_EFFECT_JOBS = {"publish_marts", "export_dashboard_files", "stream_order_ingest", "stream_daily_order_counts", "quarantine_invalid_rows", "order_facts", "data_quality_audit", "clean_addresses", "promise_dates", "warehouse_sites"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 
