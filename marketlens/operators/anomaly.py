@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions import expressions as E
-from marketlens.functions.lookups import KNOWN_EVENTS, MAX_LITERAL_LOOKUP, to_date
+from marketlens.functions.lookups import KNOWN_EVENTS, to_date, with_lookup
 from marketlens.operators.timeseries import DATE, by_series, fill_daily_gaps
 
 # The per-series kernels below run in Python workers; ship this module's code with
@@ -136,6 +136,10 @@ def anomaly_features(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 # ---------------------------------------------------------------- isolation forest kernel
 
+# Trees of one series that a task grows together.
+TREES_PER_TASK = 25
+
+
 def _c(n: np.ndarray | float) -> np.ndarray:
     """Average path length of an unsuccessful search in a binary search tree of n points."""
     n = np.asarray(n, dtype=float)
@@ -201,7 +205,7 @@ def _grow_forest(x: np.ndarray, trees: int, sample_size: int, rng: np.random.Gen
 
 
 def _forest_path_lengths(x: np.ndarray, forest) -> np.ndarray:
-    """Mean path length of every row of ``x`` over the forest."""
+    """Path lengths of every row of ``x``, summed over the forest's trees."""
     feat, thr, size, _ = forest
     trees = feat.shape[0]
     n = len(x)
@@ -218,36 +222,32 @@ def _forest_path_lengths(x: np.ndarray, forest) -> np.ndarray:
         child = 2 * node + np.where(go_left, 1, 2)
         node = np.where(inner, child, node)
         depth += inner
-    return (depth + _c(size[t_idx, node])).mean(axis=1)
+    return (depth + _c(size[t_idx, node])).sum(axis=1)
 
 
-def isolation_scores(x: np.ndarray, trees: int = 200, sample_size: int = 256, seed: int = 42, stream: int = 0) -> np.ndarray:
-    """Abnormality ``2^(-E[h(x)] / c(m))`` of every row of ``x`` (higher is more isolated)."""
-    n = len(x)
-    if n == 0:
-        return np.zeros(0)
-    rng = np.random.default_rng([seed, stream])
-    forest = _grow_forest(x, trees, sample_size, rng)
-    m = forest[3]
-    denom = _c(np.array([m]))[0] if m > 1 else 1.0
-    return np.power(2.0, -_forest_path_lengths(x, forest) / denom)
+def _groups(trees: int) -> int:
+    return -(-trees // TREES_PER_TASK)
 
 
-def _forest_kernel(cols: Sequence[str], keys: Sequence[str], trees: int, contamination: float, seed: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(DATE).reset_index(drop=True)
-        stream = zlib.crc32("\x1f".join(str(pdf[k].iloc[0]) for k in keys).encode()) if keys and len(pdf) else 0
-        x = pdf[list(cols)].to_numpy(dtype=float)
-        s = isolation_scores(x, trees=trees, seed=seed, stream=stream)
-        threshold = np.percentile(s, 100.0 * (1.0 - contamination)) if len(s) else 0.0
-        lo, hi = (s.min(), s.max()) if len(s) else (0.0, 0.0)
-        scaled = np.round((s - lo) / (hi - lo) * 100.0, 1) if hi > lo else np.full(len(s), np.nan)
-        out = pdf.copy()
-        out["is_anomaly"] = s > threshold
-        out["anomaly_score"] = scaled
-        return out
+def _group_paths(x: np.ndarray, group: int, trees: int, sample_size: int, seed: int, stream: int = 0) -> np.ndarray:
+    """Path lengths of every row, summed over the trees of one group. A group is seeded on its own, so it
+    doesn't matter which task grows it."""
+    rng = np.random.default_rng([seed, stream, group])
+    return _forest_path_lengths(x, _grow_forest(x, min(TREES_PER_TASK, trees - group * TREES_PER_TASK), sample_size, rng))
 
-    return run
+
+def _flagged(pdf: pd.DataFrame, paths: np.ndarray, trees: int, sample_size: int, contamination: float) -> pd.DataFrame:
+    """Flags and scores of a series from its path lengths (rows) in each group of trees (columns).
+
+    Abnormality is ``2^(-E[h(x)] / c(m))``: higher is more isolated.
+    """
+    out = pdf.copy()
+    m = min(sample_size, len(pdf))
+    s = np.power(2.0, -paths.sum(axis=1) / trees / (_c(np.array([m]))[0] if m > 1 else 1.0))
+    lo, hi = (s.min(), s.max()) if len(s) else (0.0, 0.0)
+    out["is_anomaly"] = s > (np.percentile(s, 100.0 * (1.0 - contamination)) if len(s) else 0.0)
+    out["anomaly_score"] = np.round((s - lo) / (hi - lo) * 100.0, 1) if hi > lo else np.full(len(s), np.nan)
+    return out
 
 
 def isolation_forest(
@@ -257,44 +257,50 @@ def isolation_forest(
     trees: int = 200,
     contamination: float = 0.05,
     seed: int = 42,
+    sample_size: int = 256,
 ) -> DataFrame:
     """Fit and score a forest per series; flag scores strictly above the (1 - contamination) percentile.
 
-    Returns the input columns plus ``is_anomaly`` and ``anomaly_score`` (abnormality
-    min-max scaled to 0-100, 1 decimal; NULL when all scores are equal). Trees are
-    seeded by (seed, series) and rows sorted by date, so results do not depend on
-    how Spark partitions the input.
+    Each tree is grown on ``sample_size`` days. Returns the input columns plus ``is_anomaly`` and
+    ``anomaly_score`` (abnormality min-max scaled to 0-100, 1 decimal; NULL when all scores are equal).
+    With ``keys``, series are fitted side by side. A single series has its trees grown by several tasks,
+    and their path lengths are then added up. Trees are seeded by (seed, series, group of trees) and rows
+    sorted by date, so results do not depend on how Spark partitions the input.
     """
-    keys = list(keys)
+    keys, cols, columns, groups = list(keys), list(cols), features.columns, _groups(trees)
     schema = T.StructType(
         features.schema.fields
         + [T.StructField("is_anomaly", T.BooleanType()), T.StructField("anomaly_score", T.DoubleType())]
     )
-    kernel = _forest_kernel(cols, keys, trees, contamination, seed)
+
+    def whole_series(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(DATE).reset_index(drop=True)
+        stream = zlib.crc32("\x1f".join(str(pdf[k].iloc[0]) for k in keys).encode()) if len(pdf) else 0
+        x = pdf[cols].to_numpy(dtype=float)
+        paths = np.column_stack([_group_paths(x, group, trees, sample_size, seed, stream) for group in range(groups)])
+        return _flagged(pdf, paths, trees, sample_size, contamination)
+
     if keys:
         # Keyed input arrives partitioned by series (see timeseries.by_series); grouping
         # on the same keys reuses that partitioning.
-        return by_series(features, keys).groupBy(*keys).applyInPandas(kernel, schema)
-    return (
-        features.withColumn("_series", F.lit(0))
-        .groupBy("_series")
-        .applyInPandas(lambda pdf: kernel(pdf.drop(columns=["_series"])), schema)
-    )
+        return by_series(features, keys).groupBy(*keys).applyInPandas(whole_series, schema)
 
+    def one_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(DATE).reset_index(drop=True)
+        return pdf.assign(_paths=_group_paths(pdf[cols].to_numpy(dtype=float), int(pdf["_group"].iloc[0]), trees, sample_size, seed))
 
-# ---------------------------------------------------------------- labels and outputs
+    def all_groups(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["_group", DATE]).reset_index(drop=True)
+        paths = pdf["_paths"].to_numpy().reshape(groups, -1).T
+        return _flagged(pdf[: len(paths)][columns], paths, trees, sample_size, contamination)
 
-def _event_lookup(events: Mapping[str, str], date_col: Column) -> Column:
-    if len(events) > MAX_LITERAL_LOOKUP:
-        raise ValueError(f"{len(events)} known events are too many for a literal map; join a table instead")
-    if not events:
-        return F.lit(None).cast("string")
-    flat = []
-    for day, name in events.items():
-        flat += [F.lit(to_date(day)), F.lit(name)]
-    return F.create_map(*flat)[date_col]
+    copies = features.withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    grown = by_series(copies, ["_group"]).groupBy("_group").applyInPandas(one_group, T.StructType(copies.schema.fields + [T.StructField("_paths", T.DoubleType())]))
+    return grown.withColumn("_series", F.lit(0)).groupBy("_series").applyInPandas(all_groups, schema)
 
 
+# ---------------------------------------------------------------- labels and outputs
+
 def label_anomalies(
     df: DataFrame,
     events: Mapping[str, str] = KNOWN_EVENTS,
@@ -309,7 +315,7 @@ def label_anomalies(
     """
     weekend = F.col("is_weekend") == 1
     dev = F.col("deviation_pct")
-    event = _event_lookup(events, F.col(DATE))
+    event = F.col("_event")
     label = (
         F.when(~F.coalesce(F.col("is_anomaly"), F.lit(False)), "Normal")
         .when(event.isNotNull(), event)
@@ -320,7 +326,8 @@ def label_anomalies(
         .when(dev < drop, "Unusual Demand Drop")
         .otherwise("Minor Anomaly")
     )
-    return df.withColumn("anomaly_type", label)
+    named = with_lookup(df, {to_date(day): name for day, name in events.items()}, DATE, "_event")
+    return named.withColumn("anomaly_type", label).drop("_event")
 
 
 def anomaly_flags(

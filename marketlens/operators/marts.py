@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions import expressions as E
-from marketlens.functions.lookups import STATE_NAMES, STATE_REGIONS, map_lookup
+from marketlens.functions.lookups import STATE_NAMES, STATE_REGIONS, with_lookup
 from marketlens.operators.base import (
     FACT_COLUMNS,
     categorized_products,
@@ -112,9 +112,9 @@ def regional_demand(
         F.sum(F.when(lead.isNotNull(), rows)).alias("lead_n"),
         *_review_aggs(one_review_per_order),
     )
-    return per_state.select(
+    return with_lookup(per_state, regions, "state", "region").select(
         "state",
-        F.coalesce(map_lookup(regions, F.col("state")), F.lit("Other")).alias("region"),
+        F.coalesce("region", F.lit("Other")).alias("region"),
         F.col("total_orders").cast("long"),
         F.col("unique_customers").cast("long"),
         E.round_ratio(F.col("revenue_cents"), F.lit(100), 2).alias("total_revenue"),
@@ -127,7 +127,7 @@ def regional_demand(
 
 def with_state_names(regional: DataFrame, names: Mapping[str, str] = STATE_NAMES) -> DataFrame:
     """Append ``state_name``; a code missing from ``names`` keeps the code itself."""
-    return regional.withColumn("state_name", F.coalesce(map_lookup(names, F.col("state")), F.col("state")))
+    return with_lookup(regional, names, "state", "state_name").withColumn("state_name", F.coalesce("state_name", "state"))
 
 
 def regional_demand_named(t: Tables, names: Mapping[str, str] = STATE_NAMES) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import expressions as E
-from marketlens.functions.lookups import STATE_REGIONS, map_lookup
+from marketlens.functions.lookups import STATE_REGIONS, with_lookup
 from marketlens.operators.base import demand_rows
 from marketlens.operators.stats import median_of_integers
 from marketlens.sources.tables import Tables
@@ -144,8 +144,8 @@ def order_value_by_region(t: Tables, regions: Mapping[str, str] = STATE_REGIONS)
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("paid_cents").alias("revenue_cents"),
     )
-    return agg.select(
-        F.coalesce(map_lookup(regions, F.col("state")), F.lit("Other")).alias("region"),
+    return with_lookup(agg, regions, "state", "region").select(
+        F.coalesce("region", F.lit("Other")).alias("region"),
         "state",
         F.col("total_orders").cast("long"),
         E.avg_cents(F.col("revenue_cents"), F.col("total_orders")).alias("avg_order_value"),

@@ -7,8 +7,11 @@ a few sums for each site, from which all sites take their next step.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,9 @@ from marketlens.operators.delivery import EARTH_RADIUS_KM
 from marketlens.sources.store import written
 from marketlens.sources.tables import Tables
 
+# Ship this module's code to Python workers, which need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SITES = "site int, latitude double, longitude double, orders long, avg_distance_km double"
 SUMS = ("orders", "distance", "orders_here", "stiffness", "pull_x", "pull_y", "pull_z")
 

@@ -193,3 +193,10 @@ def test_history_requirement_and_forecast_rows(spark):
     out = forecast.demand_forecast(dense)
     counts = {r.is_forecast: r.n for r in out.groupBy("is_forecast").agg(F.count("*").alias("n")).collect()}
     assert counts == {False: 180, True: 90}
+
+
+def test_a_lookup_may_have_any_number_of_entries(spark):
+    names = {f"state {i}": f"name {i}" for i in range(20_000)}
+    states = spark.createDataFrame([("state 19999",), ("other",), (None,)], "state string")
+    assert {r.state: r.state_name for r in marts.with_state_names(states, names).collect()} == {"state 19999": "name 19999", "other": "other", None: None}
+    assert {r.state_name for r in marts.with_state_names(states, {}).collect()} == {"state 19999", "other", None}

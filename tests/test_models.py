@@ -75,6 +75,22 @@ def test_flags_do_not_depend_on_partitioning(spark):
     assert a == b
 
 
+def test_trees_of_one_series_grow_in_several_tasks_with_the_same_flags(spark):
+    daily = spark.createDataFrame(_daily_with_spikes(spark))
+    features = anomaly.anomaly_features(daily)
+    tasks = features.select(F.explode(F.sequence(F.lit(0), F.lit(7))).alias("_group"))
+    assert anomaly.by_series(tasks, ["_group"]).select(F.spark_partition_id()).distinct().count() > 1
+    flags = lambda rows: {(r.order_date, r.is_anomaly, r.anomaly_score) for r in rows.collect()}
+    found = flags(anomaly.isolation_forest(features, trees=60, sample_size=64))
+    shuffles = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        assert flags(anomaly.isolation_forest(features, trees=60, sample_size=64)) == found
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffles)
+    assert not anomaly.isolation_forest(features.limit(0)).count()
+
+
 def test_per_series_flags_stay_within_their_series(spark):
     spiky = _daily_with_spikes(spark, category="spiky")
     calm = _daily_with_spikes(spark, spikes=(), category="calm")
