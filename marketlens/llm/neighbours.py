@@ -3,8 +3,9 @@
 A tree's node sends a vector left or right by its projection on a random direction, cut at the
 median, so near vectors mostly share a leaf. The trees are fitted on a bounded sample and small
 enough to send to every task; all vectors are then put into their leaves. A query walks all trees
-through one priority queue, nearest borders first, until its leaves hold the number of rows asked
-for. What it finds there is ranked by exact distance.
+through one priority queue, nearest regions first, until its leaves hold enough rows. How many that
+is follows from the recall asked for: it is measured on the sample, so clustered vectors are searched
+narrowly and vectors without structure widely. What a query finds is ranked by exact distance.
 """
 
 from __future__ import annotations
@@ -21,18 +22,23 @@ from marketlens.llm.vectors import comparable, matrix
 
 
 class Forest:
-    """``trees`` complete binary trees of ``depth`` levels over the rows of ``sample``."""
+    """``trees`` complete binary trees of ``depth`` levels over the rows of ``sample``. A node takes the
+    one of ``choices`` random directions along which its rows are spread most."""
 
-    def __init__(self, sample: np.ndarray, trees: int, depth: int, seed: int = 0):
+    def __init__(self, sample: np.ndarray, trees: int, depth: int, choices: int = 16, seed: int = 0):
         random = np.random.default_rng(seed)
         self.depth, self.nodes = depth, (1 << depth) - 1
-        self.directions = random.standard_normal((trees, self.nodes, sample.shape[1])).astype(np.float32)
+        self.directions = np.zeros((trees, self.nodes, sample.shape[1]), np.float32)
         self.cuts = np.zeros((trees, self.nodes))
         self.shares = np.zeros((trees, 1 << depth))
         for tree in range(trees):
             at = np.zeros(len(sample), np.int64)
             for node in range(self.nodes):
                 here = np.flatnonzero(at == node)
+                drawn = random.standard_normal((choices, sample.shape[1]))
+                drawn = (drawn / np.linalg.norm(drawn, axis=1, keepdims=True)).astype(np.float32)
+                spread = (sample[here] @ drawn.T).var(0) if len(here) else np.zeros(choices)
+                self.directions[tree, node] = drawn[spread.argmax()]
                 along = sample[here] @ self.directions[tree, node].astype(np.float64)
                 self.cuts[tree, node] = np.median(along) if len(here) else 0.0
                 at[here] = 2 * node + 1 + (along > self.cuts[tree, node])
@@ -49,7 +55,8 @@ class Forest:
         return out - self.nodes
 
     def search(self, vector: np.ndarray, share: float) -> list[tuple[int, int]]:
-        """(tree, leaf) of the leaves to look in, until they hold ``share`` times the rows."""
+        """(tree, leaf) of the leaves to look in, until they hold ``share`` times the rows. Regions come in
+        the order of their squared distance, as far as the borders crossed tell it."""
         margins = np.einsum("tnd,d->tn", self.directions.astype(np.float64), vector) - self.cuts
         queue, found, held = [(0.0, tree, 0) for tree in range(len(self.cuts))], [], 0.0
         while queue and held < share:
@@ -60,9 +67,24 @@ class Forest:
                 continue
             margin = float(margins[tree, node])
             heapq.heappush(queue, (far, tree, 2 * node + 1 + (margin > 0)))
-            heapq.heappush(queue, (max(far, abs(margin)), tree, 2 * node + 1 + (margin <= 0)))
+            heapq.heappush(queue, (far + margin * margin, tree, 2 * node + 1 + (margin <= 0)))
         return found
 
+    def share_for(self, recall: float, sample: np.ndarray, count: int, queries: int = 100) -> float:
+        """The share to search so that leaves hold ``recall`` of the ``count`` nearest rows, measured with some
+        rows of ``sample`` as queries. Among more rows the nearest are nearer, so recall is higher there."""
+        leaves, trees, needed = self.leaves(sample), np.arange(len(self.cuts)), []
+        for at in np.random.default_rng(1).permutation(len(sample))[:queries]:
+            distance = ((sample - sample[at]) ** 2).sum(1)
+            distance[at] = np.inf
+            near = np.argsort(distance)[: min(count, len(sample) - 1)]
+            tree, leaf = np.array(self.search(sample[at], math.inf)).T
+            held = np.zeros(self.shares.shape)
+            held[tree, leaf] = np.cumsum(self.shares[tree, leaf])
+            needed.append(held[trees, leaves[near]].min(1))
+        found = np.concatenate(needed)
+        return float(np.quantile(found, recall)) if len(found) else 0.0
+
 
 def _nearest(queries: pa.Table, rows: pa.Table, count: int) -> pa.Table:
     """The ``count`` rows nearest to each query, by exact Euclidean distance."""
@@ -91,18 +113,19 @@ def nearest_neighbours(
     key: str = "vec_id",
     vector: str = "embedding",
     count: int = 10,
-    trees: int = 12,
+    trees: int = 4,
     leaf_rows: int = 512,
-    search_share: float = 1.5,
+    recall: float = 0.95,
+    least_rows: int = 1000,
     sample_rows: int = 20_000,
     block_rows: int = 4096,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each row of ``queries`` its ``count`` nearest found in
     ``rows``, itself excepted, by Euclidean distance, ties to the smaller key.
 
-    ``search_share`` sets how many leaf rows a query looks at, over all trees, as a share of all
-    rows. Vectors without structure need about 1.5 for a recall of 0.95; clustered ones far less.
-    ``sample_rows`` bounds the sample that the trees are fitted on, and so their depth. A leaf with
+    ``recall`` is the share of the true nearest to find; a query looks in as many leaves as that takes on
+    the sample, and in leaves with ``least_rows`` rows or more. ``sample_rows`` bounds the sample that the
+    trees are fitted on, and so their depth. A leaf with
     more than ``block_rows`` rows or queries is split over several tasks. Rows with a null key and
     vectors that can't be compared (see ``comparable``) take no part. Repeated rows count once.
     """
@@ -115,10 +138,11 @@ def nearest_neighbours(
     if not total:
         return spark.createDataFrame([], empty)
     drawn = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < math.ceil((1 << 20) * min(1.0, sample_rows / total))
-    sample = matrix(sound.filter(drawn).select("vector").toArrow()["vector"])
-    depth = max(6, min(math.ceil(math.log2(total / leaf_rows)), int(math.log2(max(16, len(sample)) / 2))))
-    forest = spark.sparkContext.broadcast(Forest(sample, trees, depth))
-    share = max(search_share, 4 * count * trees / total)  # so a few rows are all looked at
+    sample = matrix(sound.filter(drawn).orderBy("vec_id").select("vector").toArrow()["vector"])
+    depth = max(1, min(max(8, math.ceil(math.log2(total / leaf_rows))), int(math.log2(max(2, len(sample) / 4)))))
+    fitted = Forest(sample, trees, depth)
+    share = max(fitted.share_for(recall, sample, count), max(least_rows, 4 * count * trees) / total)
+    forest = spark.sparkContext.broadcast(fitted)
 
     @F.arrow_udf("array<int>")
     def leaves(vectors: pa.Array) -> pa.Array:

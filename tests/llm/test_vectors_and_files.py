@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.llm.graphs import components
-from marketlens.llm.neighbours import nearest_neighbours
+from marketlens.llm.neighbours import Forest, nearest_neighbours
 from marketlens.llm.token_files import count_tokens, write_token_files
 from marketlens.llm.vector_duplicates import vector_near_duplicates
 from marketlens.llm.warc import read_archives, read_record, write_archives
@@ -45,6 +45,13 @@ def test_neighbours_reach_the_recall(spark):
     assert list(found[found.query_id == 100].vec_id[:2]) == [7, 300]
 
 
+def test_clustered_vectors_are_searched_narrowly():
+    points = _vectors(4000)
+    scattered = np.random.default_rng(1).standard_normal((4000, 64))
+    shares = [Forest(p, trees=4, depth=8).share_for(0.95, p, count=5) for p in (points, scattered)]
+    assert shares[0] < 0.1 and shares[0] < shares[1] / 4
+
+
 def test_few_and_no_vectors_have_neighbours(spark):
     rows = _table(spark, _vectors(16)[:3])
     found = nearest_neighbours(rows, rows.filter("vec_id = 0")).collect()
