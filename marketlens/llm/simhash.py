@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.llm.graphs import components
-from marketlens.llm.tables import saved
+from marketlens.llm.tables import saved, spread
 
 BITS = 64
 #: Shingles hashed at a time, which bounds a task's memory for one very long text.
 CHUNK = 1 << 16
+#: Fingerprints that one task indexes, with 64 rows for each.
+PRINTS_PER_TASK = 50_000
 
 
 def fingerprint_of(text: str | None, shingle_words: int) -> int:
@@ -76,8 +78,11 @@ def _first_bits(max_bits: int) -> list[int]:
 def linked_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     """All pairs ``a < b`` of different fingerprints (column ``print``, distinct) that differ in at
     most ``max_bits`` bits."""
-    index = prints.select("print", F.explode(_masked_segments(max_bits)).alias("v")).select("print", "v.bit", "v.rest")
-    a, b = index.alias("a"), index.alias("b")
+    dealt = spread(prints.select("print"), PRINTS_PER_TASK, "print")
+    index = dealt.select("print", F.explode(_masked_segments(max_bits)).alias("v")).select("print", "v.bit", "v.rest")
+    # Spark judges the index by the fingerprints' few bytes, not by its many rows for each. Sorted and
+    # merged it may have any size; sent to all tasks it would have to fit into the driver's memory.
+    a, b = index.alias("a"), index.hint("merge").alias("b")
     differing = F.col("a.print").bitwiseXOR(F.col("b.print"))
     # A pair meets under every mask of a segment that it has in common; one of these is enough.
     here = (F.getbit(differing, F.col("a.bit")) == 1) | F.col("a.bit").isin(_first_bits(max_bits))

@@ -18,7 +18,7 @@ from marketlens.llm.packing import bucket_lengths, packed
 from marketlens.llm.passages import remove_repeated_passages
 from marketlens.llm.quality import quality_score, train_quality_model
 from marketlens.llm.sharding import with_shards
-from marketlens.llm.simhash import fingerprint_of, near_duplicates
+from marketlens.llm.simhash import fingerprint_of, linked_fingerprints, near_duplicates
 from marketlens.llm.tables import numbered
 
 DOCS = "doc_id long, text string, source string"
@@ -85,6 +85,11 @@ def test_near_duplicates_equal_brute_force(spark):
     assert len(set(expected.values())) < len(texts) - 30
 
 
+def test_index_of_fingerprints_needs_no_driver_memory(spark):
+    plan = linked_fingerprints(spark.range(100).toDF("print"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_fingerprint_is_the_majority_of_shingle_hashes():
     from xxhash import xxh64_intdigest
 
