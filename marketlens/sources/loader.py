@@ -2,8 +2,9 @@
 
 Each file is read with a fixed schema in the export's own column names and
 restored to the table's names; zip codes stay text, so leading zeros survive.
-Review texts may hold quoted line breaks, so only that file is read in multi-line
-mode (which makes a file unsplittable); every other file splits freely.
+An export is one file, or a folder of several files with a header each. Review texts may
+hold quoted line breaks, so that export's records are put together from its lines; files of
+any size are thus read by many tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from marketlens.sources import fs
+from marketlens.sources.records import parsed_records, whole_records
 from marketlens.sources.schemas import SCHEMAS, SOURCE_HEADERS, TABLE_NAMES, source_columns
 
 MULTILINE_TABLES = frozenset({"order_reviews"})
@@ -36,20 +38,20 @@ def source_schema(table: str) -> T.StructType:
 
 
 def read_source_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """One export file as a typed DataFrame with the table's column names."""
-    reader = (
-        spark.read.schema(source_schema(table))
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", NULL_MARKER)
-        .option("mode", "FAILFAST")
-        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
-        .option("dateFormat", DATE_FORMAT)
-        .option("multiLine", table in MULTILINE_TABLES)
-    )
-    df = reader.csv(path)
+    """One export as a typed DataFrame with the table's column names."""
+    schema = source_schema(table)
+    options = {
+        "quote": '"',
+        "escape": '"',
+        "nullValue": NULL_MARKER,
+        "mode": "FAILFAST",
+        "timestampNTZFormat": TIMESTAMP_FORMAT,
+        "dateFormat": DATE_FORMAT,
+    }
+    if table in MULTILINE_TABLES:
+        df = parsed_records(whole_records(spark, path, schema.names), schema, options)
+    else:
+        df = spark.read.schema(schema).options(header=True, enforceSchema=False, **options).csv(path)
     renames = SOURCE_HEADERS.get(table, {})
     return df.withColumnsRenamed(renames) if renames else df
 
@@ -75,13 +77,14 @@ def load_dataset(spark: SparkSession, src_dir: str, dest_dir: str, tables=TABLE_
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def write_source_csv(df: DataFrame, path: str, table: str) -> None:
-    """Write a table as one headed export file in the source's column names (inverse of the loader)."""
+def write_source_csv(df: DataFrame, path: str, table: str, single_file: bool = True) -> None:
+    """Write a table as a folder of headed export files in the source's column names (inverse of the
+    loader); ``single_file`` gathers it into one, by one task."""
     inverse = {col: src for src, col in SOURCE_HEADERS.get(table, {}).items()}
     out = df.withColumnsRenamed(inverse) if inverse else df
+    out = out.coalesce(1) if single_file else out
     (
-        out.coalesce(1)
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

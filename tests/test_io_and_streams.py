@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from builders import customer, make_tables, order, review
 from compare import diff_rows, rows_of_spark
 from marketlens.plans import pipeline
-from marketlens.sources import exports, fs, loader
+from marketlens.sources import exports, fs, loader, records
 from marketlens.sources.exports import export_csv, export_manifest
 from marketlens.sources.schemas import SCHEMAS, TABLE_NAMES
 from marketlens.sources.store import TableStore
@@ -43,6 +43,26 @@ def test_csv_round_trip_keeps_zeros_quotes_and_line_breaks(spark, scratch):
         assert not diff_rows(rows_of_spark(loaded.table(name)), rows_of_spark(t.table(name)))
 
 
+def test_one_large_export_with_line_breaks_is_read_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(records, "STRETCH_BITS", 4)
+    # Made-up review texts: quotes, commas, blank lines and line breaks of both kinds.
+    texts = ['plain', 'a "b",\n\n"c"\r\nd', '\n', '"', '"\n"', 'x,\r\n' * 9, "", None, "\r"]
+    rows = [review(f"o{i}", 5, f"r{i}") | {"review_comment_title": texts[i % 7], "review_comment_message": texts[i % 9]} for i in range(500)]
+    given = make_tables(spark, order_reviews=rows).order_reviews
+    loader.write_source_csv(given, scratch, "order_reviews")
+    file = [os.path.join(scratch, f) for f in os.listdir(scratch) if f.endswith(".csv")][0]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    try:
+        assert spark.read.text(file).rdd.getNumPartitions() > 8
+        loaded = loader.read_source_csv(spark, file, "order_reviews")
+        whole = [line for line in loaded._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan csv" in line]
+        assert not whole and loaded.schema == given.schema
+        assert not diff_rows(rows_of_spark(loaded), rows_of_spark(given))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_missing_exports_are_all_named_and_nothing_is_written(spark, scratch):
     os.makedirs(os.path.join(scratch, "src"))
     with pytest.raises(FileNotFoundError) as err:
