@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import pack_sequences
-from marketlens.llm import jobs
+from marketlens.llm import jobs, simhash
 from marketlens.llm.bpe import BytePairCodec, BytePairVocabulary
 from marketlens.llm.packing import bucket_lengths, packed
 from marketlens.llm.passages import remove_repeated_passages
@@ -90,6 +90,14 @@ def test_index_of_fingerprints_needs_no_driver_memory(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_fingerprints_are_indexed_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "PRINTS_PER_TASK", 10)
+    found = linked_fingerprints(spark.range(95).toDF("print"))
+    assert ", 10), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    expected = [(a, b) for b in range(95) for a in range(b) if (a ^ b).bit_count() <= 3]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_fingerprint_is_the_majority_of_shingle_hashes():
     from xxhash import xxh64_intdigest
 
