@@ -21,7 +21,7 @@ BITS = 64
 #: Shingles hashed at a time, which bounds a task's memory for one very long text.
 CHUNK = 1 << 16
 #: Fingerprints that one task indexes, with 64 rows for each.
-PRINTS_PER_TASK = 50_000
+PRINTS_PER_TASK = 10_000
 
 
 def fingerprint_of(text: str | None, shingle_words: int) -> int:
